@@ -77,8 +77,13 @@ def enrich_clicks(clicks: DataFrame, articles: DataFrame, site: str,
 
 
 def article_weights(articles: DataFrame) -> DataFrame:
-    """One row per ``(article_id, published_at)`` with the number of article rows."""
-    return (articles.groupBy("article_id", "published_at")
+    """One row per ``(article_id, published_at)`` with the number of article rows.
+
+    The article rows are hash-partitioned by ``article_id`` first: that one
+    exchange serves both this aggregation and the join on ``article_id``.
+    """
+    return (articles.select("article_id", "published_at").repartition("article_id")
+            .groupBy("article_id", "published_at")
             .agg(F.count(F.lit(1)).alias(WEIGHT)))
 
 
@@ -113,6 +118,18 @@ def known_clicks(clicks: DataFrame, articles: DataFrame) -> DataFrame:
     return clicks.join(articles.select("article_id"), "article_id", "left_semi")
 
 
+def known_values(clicks: DataFrame, articles: DataFrame, column: str) -> DataFrame:
+    """Distinct values of a click column over clicks of known articles.
+
+    Clicks are first reduced to distinct ``(article_id, value)`` pairs - a
+    partial aggregation that collapses the hot article's repeated values in
+    every task - and only those pairs take part in the semi join.
+    """
+    pairs = clicks.select("article_id", column).distinct()
+    return (pairs.join(articles.select("article_id"), "article_id", "left_semi")
+            .select(column).distinct())
+
+
 def click_detail(articles: DataFrame, clicks: DataFrame) -> DataFrame:
     """Every click with all fields of its article row (13 columns)."""
     return (articles.join(clicks, "article_id", "inner")

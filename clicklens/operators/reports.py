@@ -40,13 +40,14 @@ def _channel_name() -> Column:
 
 # -- sessions ---------------------------------------------------------------
 
-def session_profiles(enriched: DataFrame) -> DataFrame:
+def session_profiles(enriched: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per session: clicks and their split over the four channels.
 
     NULL session ids form one group.  Columns: ``session_id, total_views,
-    facebook, direct, internal, external``.
+    facebook, direct, internal, external``; with ``by`` the profiles are
+    keyed by ``(session_id, *by)`` and those columns follow ``session_id``.
     """
-    return enriched.groupBy("session_id").agg(
+    return enriched.groupBy("session_id", *by).agg(
         _count(enriched).alias("total_views"),
         _flag_sum(enriched, "facebook").alias("facebook"),
         _flag_sum(enriched, "direct").alias("direct"),

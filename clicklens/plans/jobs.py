@@ -90,7 +90,7 @@ def traffic_in_section(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
     articles, clicks = _tables(spark, data_dir)
-    return R.distinct_values(E.known_clicks(clicks, articles), "referrer")
+    return E.known_values(clicks, articles, "referrer")
 
 
 def distinct_sections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,12 +101,14 @@ def distinct_sections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, parsed: DataFrame, columns: tuple[str, ...],
             name: str) -> DataFrame:
-    """Write good rows and quarantined lines; return the typed table read back."""
-    parsed = parsed.persist()
+    """Write good rows and quarantined lines; return the typed table read back.
+
+    The lines are parsed once per output rather than cached: parsing is a
+    narrow, generated-code projection, cheaper than caching the input.
+    """
     out = new_output_dir(spark, name)
     sinks.write_table(I.good_rows(parsed, columns), f"{out}/table")
     sinks.write_table(I.bad_rows(parsed), f"{out}/quarantine")
-    parsed.unpersist()
     return spark.read.parquet(f"{out}/table")
 
 
@@ -371,15 +373,20 @@ def session_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_map_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit on clicks before 2024, store the model, place later profiles on it."""
-    enriched = _weighted(spark, data_dir).where(F.col("clicked_at").isNotNull())
-    fit_rows = enriched.where(F.col("clicked_at") < F.lit(site.MAP_FIT_BEFORE))
-    apply_rows = enriched.where(F.col("clicked_at") >= F.lit(site.MAP_FIT_BEFORE))
-    model = M.fit_session_map(R.session_profiles(fit_rows))
+    """Fit on clicks before 2024, store the model, place later profiles on it.
+
+    Profiles of both periods come from one aggregation keyed by session and
+    period, checkpointed and then split.
+    """
+    enriched = (_weighted(spark, data_dir).where(F.col("clicked_at").isNotNull())
+                .withColumn("later", F.col("clicked_at") >= F.lit(site.MAP_FIT_BEFORE)))
+    work_dir(spark)
+    profiles = R.session_profiles(enriched, by=("later",)).checkpoint(eager=True)
+    model = M.fit_session_map(profiles.where(~F.col("later")))
     path = new_output_dir(spark, "session_map_model")
     model.save(spark, path)
     stored = M.SessionMapModel.load(spark, path)
-    return stored.transform(R.session_profiles(apply_rows), keep=("session_id",))
+    return stored.transform(profiles.where(F.col("later")), keep=("session_id",))
 
 
 def session_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
