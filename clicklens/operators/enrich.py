@@ -29,6 +29,14 @@ from clicklens.functions.channel import channel, channel_flags
 WEIGHT = "weight"
 
 
+def click_epoch(published_at: Column, age_seconds: Column) -> Column:
+    """``published_at + age_seconds``; NULL when either is NULL or the sum overflows.
+
+    ``try_add`` keeps one corrupt age from failing a whole job under ANSI mode.
+    """
+    return F.try_add(published_at, age_seconds)
+
+
 def weight_of(df: DataFrame) -> Column:
     """Row weight: the ``weight`` column when present, else 1 per row."""
     return F.col(WEIGHT) if WEIGHT in df.columns else F.lit(1).cast("long")
@@ -43,7 +51,7 @@ def click_time(clicks: DataFrame, articles: DataFrame) -> DataFrame:
     published = articles.select("article_id", "published_at")
     return (clicks.join(published, "article_id", "inner")
             .select(*schemas.CLICK_COLUMNS,
-                    (F.col("published_at") + F.col("age_seconds")).alias("clicked_at")))
+                    click_epoch(F.col("published_at"), F.col("age_seconds")).alias("clicked_at")))
 
 
 def derived_fields(clicked_at: Column, referrer: Column, site: str,
@@ -101,7 +109,7 @@ def enrich_clicks_weighted(clicks: DataFrame, articles: DataFrame, site: str,
     """
     timed = (clicks.join(article_weights(articles), "article_id", "inner")
              .select(*schemas.CLICK_COLUMNS,
-                     (F.col("published_at") + F.col("age_seconds")).alias("clicked_at"),
+                     click_epoch(F.col("published_at"), F.col("age_seconds")).alias("clicked_at"),
                      WEIGHT))
     return timed.select(*schemas.CLICK_COLUMNS, "clicked_at",
                         *derived_fields(F.col("clicked_at"), F.col("referrer"),

@@ -18,11 +18,22 @@ from pyspark.sql import SparkSession
 # shuffle partitions, splits skewed join partitions (one article draws about a
 # tenth of all clicks) and turns a sort-merge join into a broadcast join at run
 # time only when the measured side is below the broadcast threshold.
+#
+# Partition sizing: the initial shuffle partition count is set high and AQE
+# coalesces it to partitions of about ``advisoryPartitionSizeInBytes`` from the
+# measured map output, so the same settings fit 1 GB and 100 TB.  Streaming
+# aggregations keep unbounded state (sessions, hours), so the RocksDB state
+# store keeps it on local disk rather than in executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

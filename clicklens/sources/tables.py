@@ -47,3 +47,15 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
                    F.regexp_replace("value", r"\n$", "").alias("value")))
     return (raw.select("file_name", F.posexplode(F.split("value", "\n")).alias("pos", "line"))
             .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
+
+
+def register_views(spark: SparkSession, cache: bool = False, **tables: DataFrame) -> None:
+    """Publish DataFrames as temporary views for ad-hoc SQL.
+
+    Registering a name again replaces the view.  With ``cache`` the tables
+    are cached (memory, spilling to disk) so repeated queries skip the scan.
+    """
+    for name, df in tables.items():
+        if cache:
+            df = df.persist()
+        df.createOrReplaceTempView(name)

@@ -43,11 +43,22 @@ def test_profiles_read_only_needed_columns(spark, folder):
 
 
 def test_one_join_for_enrichment(spark, folder):
-    plan = plan_of(jobs.session_profiles(spark, folder))
-    assert plan.count("Join") - plan.count("BuildRight") // 2 >= 1
+    df = jobs.session_profiles(spark, folder)
+    plan = df._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("SortMergeJoin") + plan.count("BroadcastHashJoin") + plan.count("ShuffledHashJoin") == 1
 
 
+def test_article_side_shuffles_once_without_broadcast(spark, folder):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = jobs.session_profiles(spark, folder)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
 def test_top_k_per_section_limits_before_shuffle(spark, folder):
     df = jobs.top_articles_per_section(spark, folder)
     assert "WindowGroupLimit" in df._jdf.queryExecution().sparkPlan().toString()
