@@ -87,11 +87,13 @@ def enrich_clicks(clicks: DataFrame, articles: DataFrame, site: str,
 def article_weights(articles: DataFrame) -> DataFrame:
     """One row per ``(article_id, published_at)`` with the number of article rows.
 
-    The article rows are hash-partitioned by ``article_id`` first: that one
-    exchange serves both this aggregation and the join on ``article_id``.
+    The aggregate is deliberately keyed by both columns, so the join on
+    ``article_id`` gets its own exchange on this (small) side.  Adaptive
+    execution only splits a skewed sort-merge join partition when both join
+    inputs are shuffles it planned itself; an aggregate already partitioned by
+    ``article_id`` would block the split of the hot article's clicks.
     """
-    return (articles.select("article_id", "published_at").repartition("article_id")
-            .groupBy("article_id", "published_at")
+    return (articles.groupBy("article_id", "published_at")
             .agg(F.count(F.lit(1)).alias(WEIGHT)))
 
 

@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from clicklens import schemas
 
 
-def _stack(values: dict[str, Column], key: str, value: str) -> DataFrame.__class__:
-    pairs = ", ".join(f"'{name}', `{name}`" for name in values)
-    return F.expr(f"stack({len(values)}, {pairs}) as ({key}, {value})")
-
-
 def orphan_clicks(clicks: DataFrame, articles: DataFrame) -> DataFrame:
     """Clicks whose article id is on no article row (an anti join)."""
     return clicks.join(articles.select("article_id"), "article_id", "left_anti")
@@ -45,29 +40,31 @@ def duplicate_article_ids(articles: DataFrame) -> DataFrame:
 def click_quality_report(clicks: DataFrame, articles: DataFrame) -> DataFrame:
     """Rows of the click log breaking each rule (``rule, rows``), six rows.
 
-    Identical rows are collapsed to (row, copies) first; only that smaller
-    table is joined to the distinct article ids.
+    Orphans are counted from clicks per article id (a partial aggregation, one
+    row per id) anti-joined to the article ids, so the join never sees the hot
+    article's clicks one by one.  The other rules come from one aggregation
+    over identical rows collapsed to (row, copies).
     """
     rows = (clicks.groupBy(*schemas.CLICK_COLUMNS)
             .agg(F.count(F.lit(1)).alias("copies")))
-    ids = articles.select("article_id").distinct().withColumn("_known", F.lit(True))
-    flagged = rows.join(ids, "article_id", "left")
     c = F.col("copies")
 
     def rows_where(cond: Column) -> Column:
         return F.coalesce(F.sum(F.when(cond, c)), F.lit(0)).cast("long")
 
-    totals = flagged.agg(
-        rows_where(F.col("_known").isNull()).alias("orphan_article"),
+    per_article = clicks.groupBy("article_id").agg(F.count(F.lit(1)).alias("n"))
+    orphans = (per_article.join(articles.select("article_id"), "article_id", "left_anti")
+               .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("orphan_article")))
+    totals = rows.agg(
         rows_where(F.col("session_id").isNull()).alias("null_session"),
         rows_where(F.col("age_seconds").isNull()).alias("null_age"),
         rows_where(F.col("referrer").isNull()).alias("null_referrer"),
         rows_where(F.col("age_seconds") < 0).alias("negative_age"),
         F.coalesce(F.sum(c - F.lit(1)), F.lit(0)).cast("long").alias("repeated_row"))
-    names = ["orphan_article", "null_session", "null_age", "null_referrer",
-             "negative_age", "repeated_row"]
+    names = ["null_session", "null_age", "null_referrer", "negative_age", "repeated_row"]
     pairs = ", ".join(f"'{n}', `{n}`" for n in names)
-    return totals.select(F.expr(f"stack({len(names)}, {pairs}) as (rule, rows)"))
+    return (orphans.select(F.lit("orphan_article").alias("rule"), F.col("orphan_article").alias("rows"))
+            .unionByName(totals.select(F.expr(f"stack({len(names)}, {pairs}) as (rule, rows)"))))
 
 
 def article_quality_report(articles: DataFrame, not_live_section: str) -> DataFrame:

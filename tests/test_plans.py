@@ -48,15 +48,52 @@ def test_one_join_for_enrichment(spark, folder):
     assert plan.count("SortMergeJoin") + plan.count("BroadcastHashJoin") + plan.count("ShuffledHashJoin") == 1
 
 
-def test_article_side_shuffles_once_without_broadcast(spark, folder):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        df = jobs.session_profiles(spark, folder)
-        plan = df._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "SortMergeJoin" in plan
-    assert plan.count("Exchange hashpartitioning") == 3
+@pytest.fixture
+def skew_settings(spark):
+    """Broadcast off and skew thresholds low enough for the small tables."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
+
+
+def final_plan(df):
+    df.write.format("noop").mode("overwrite").save()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def collected_plan(df):
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("report", ["session_profiles", "click_detail", "orphan_clicks"])
+def test_hot_article_join_is_split(spark, skew_settings, scratch, report):
+    """The hot article's join partition is split by adaptive execution.
+
+    The click log is written as several files, as a large log is, so it is
+    read by several map tasks; a partition can only be split along map outputs.
+    """
+    from clicklens.operators import enrich as E
+    from clicklens.operators import quality as Q
+    from clicklens.operators import reports as R
+    folder = os.path.join(data_root(), "sf0.01")
+    articles = spark.read.parquet(f"{folder}/article_reads.parquet")
+    spark.read.parquet(f"{folder}/click_log.parquet").repartition(8).write.parquet(f"{scratch}/clicks")
+    clicks = spark.read.parquet(f"{scratch}/clicks")
+    df = {"session_profiles": lambda: R.session_profiles(
+              E.enrich_clicks_weighted(clicks, articles, "www.nordavis.example")),
+          "click_detail": lambda: E.click_detail(articles, clicks),
+          "orphan_clicks": lambda: Q.orphan_clicks(clicks, articles),
+          }[report]()
+    assert "SortMergeJoin(skew=true)" in collected_plan(df)
 
 
 def test_top_k_per_section_limits_before_shuffle(spark, folder):
