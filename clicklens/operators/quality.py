@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklens import schemas
+from clicklens.functions.calendar import SECONDS_PER_DAY, floor_div
+from clicklens.operators.joins import hot_key_join
 
 
 def orphan_clicks(clicks: DataFrame, articles: DataFrame) -> DataFrame:
@@ -126,3 +128,42 @@ def raw_file_stats(lines: DataFrame, needle: str) -> DataFrame:
     return (lines.groupBy("file_name")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.count_if(F.col("line").contains(F.lit(needle))).alias("not_live_lines")))
+
+
+def click_arrival_delay(click_rows: DataFrame, articles: DataFrame) -> DataFrame:
+    """Days between a click and the arrival of the log file holding it.
+
+    ``click_rows`` are parsed click lines with ``file_name`` and
+    ``received_at``; ``articles`` has one row per ``article_id`` with its
+    ``published_at``.  ``delay_days`` is the UTC date of ``received_at`` minus
+    the UTC date of the click (``published_at + age_seconds``); lines on
+    unknown articles or without a click time are left out.  Per delay: the
+    number of lines and of files holding such lines.  The distribution sizes
+    the watermark of a streaming ingest and the window for reprocessing late
+    files.
+
+    The hot article's lines are joined through ``hot_key_join``: the article
+    side here is an aggregate already partitioned by id, which adaptive
+    execution cannot split.
+    """
+    timed = hot_key_join(click_rows.select("article_id", "file_name", "age_seconds", "received_at"),
+                         articles.select("article_id", "published_at"), "article_id")
+    clicked_at = F.try_add(F.col("published_at"), F.col("age_seconds"))
+    received = F.unix_seconds(F.col("received_at"))
+    delays = (timed.where(clicked_at.isNotNull() & received.isNotNull())
+              .select("file_name",
+                      (floor_div(received, SECONDS_PER_DAY)
+                       - floor_div(clicked_at, SECONDS_PER_DAY)).cast("int").alias("delay_days")))
+    return (delays.groupBy("delay_days")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.count_distinct("file_name").alias("files")))
+
+
+def normalized_host(referrer: Column | str) -> Column:
+    """Lower-cased host of a referrer: scheme, path, query and port removed.
+
+    ``.`` (direct) stays ``.``; NULL stays NULL.
+    """
+    ref = F.col(referrer) if isinstance(referrer, str) else referrer
+    no_scheme = F.regexp_replace(F.lower(ref), r"^[a-z][a-z0-9+.\-]*://", "")
+    return F.regexp_extract(no_scheme, r"^[^/?#:]*", 0)

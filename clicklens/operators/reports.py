@@ -337,3 +337,19 @@ def top_articles_per_section(articles: DataFrame, clicks: DataFrame, k: int = 10
     order = Window.partitionBy("section").orderBy(F.desc("clicks"), F.asc("article_id"))
     return (pairs.withColumn("rank", F.row_number().over(order).cast("int"))
             .where(F.col("rank") <= F.lit(k)))
+
+
+def referrer_host_traffic(enriched: DataFrame) -> DataFrame:
+    """Clicks, sessions and channel split per normalized referrer host.
+
+    Referrers are logged with mixed case, schemes, paths and query strings;
+    this folds them to one lower-cased host (see
+    ``quality.normalized_host``).  The channel columns keep the channel of
+    each click as logged, so ``WWW.NORDAVIS.EXAMPLE`` clicks count as external
+    under the host ``www.nordavis.example``.
+    """
+    from clicklens.operators.quality import normalized_host
+    return (enriched.groupBy(normalized_host("referrer").alias("referrer_host"))
+            .agg(_count(enriched).alias("clicks"),
+                 F.count_distinct("session_id").alias("sessions"),
+                 *[_flag_sum(enriched, name).alias(name) for name in CHANNELS]))

@@ -412,3 +412,23 @@ def segment_exported_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     sinks.write_table(M.feature_summary(scaled), f"{out}/summary_after")
     sinks.write_table(Q.row_count(rows, "rows"), f"{out}/row_count")
     return model.transform(rows, keep=("file_name", "line_no"))
+
+
+# -- added reports ------------------------------------------------------------------------
+
+def referrer_host_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic per normalized referrer host (case, scheme and path folded)."""
+    return R.referrer_host_traffic(_weighted(spark, data_dir))
+
+
+def click_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after the click its log line arrived, over the raw files.
+
+    Click lines and article export lines are parsed as by the ingest jobs;
+    each article id takes its latest exported record.
+    """
+    click_lines = read_table(spark, data_dir, "click_lines")
+    clicks = I.good_rows(I.parse_click_lines(click_lines), I.CLICK_INGEST_COLUMNS + ("received_at",))
+    records = I.good_rows(I.parse_article_lines(read_table(spark, data_dir, "article_lines")),
+                          I.ARTICLE_INGEST_COLUMNS)
+    return Q.click_arrival_delay(clicks, I.latest_per_article(records))
