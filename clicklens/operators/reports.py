@@ -84,16 +84,32 @@ def referrer_reach(enriched: DataFrame) -> DataFrame:
                  F.count_distinct("session_id").alias("sessions")))
 
 
-def referrer_reach_approx(enriched: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per referrer: exact clicks and HyperLogLog++ estimates of the reach.
-
-    One aggregation with partial sketches: no per-value shuffle, so it stays
-    cheap over the full log.
+def referrer_reach_approx(enriched: DataFrame, rsd: float = 0.01,
+                          max_sketched: int = 1000) -> DataFrame:
+    """Per referrer: exact clicks and estimates of the distinct articles and sessions.
+
+    Referrers are long-tailed: search URLs make nearly every hundredth click a
+    referrer of its own.  A HyperLogLog++ sketch is a fixed buffer of several
+    kilobytes per group and task, far larger than a one-click group, so only
+    the ``max_sketched`` busiest referrers (a bounded list, broadcast) are
+    sketched; all other referrers are counted exactly, which costs one
+    shuffled pair per row.  Both estimates stay within the sketch error.
     """
-    return (enriched.groupBy("referrer")
-            .agg(_count(enriched).alias("clicks"),
-                 F.approx_count_distinct("article_id", rsd).alias("articles_approx"),
-                 F.approx_count_distinct("session_id", rsd).alias("sessions_approx")))
+    w = weight_of(enriched)
+    busiest = (enriched.groupBy("referrer").agg(F.sum(w).alias("_n"))
+               .orderBy(F.desc("_n"), F.asc_nulls_first("referrer")).limit(max_sketched)
+               .select(F.col("referrer").alias("_ref")))
+    hot = F.broadcast(busiest)
+    on = enriched["referrer"].eqNullSafe(hot["_ref"])
+    sketched = (enriched.join(hot, on, "left_semi").groupBy("referrer")
+                .agg(_count(enriched).alias("clicks"),
+                     F.approx_count_distinct("article_id", rsd).alias("articles_approx"),
+                     F.approx_count_distinct("session_id", rsd).alias("sessions_approx")))
+    exact = (enriched.join(hot, on, "left_anti").groupBy("referrer")
+             .agg(_count(enriched).alias("clicks"),
+                  F.count_distinct("article_id").alias("articles_approx"),
+                  F.count_distinct("session_id").alias("sessions_approx")))
+    return sketched.unionByName(exact)
 
 
 def daily_traffic(enriched: DataFrame) -> DataFrame:

@@ -4,6 +4,9 @@ import math
 import os
 from collections import Counter, defaultdict
 
+import pytest
+
+from clicklens.operators import reports as R
 from clicklens.plans import jobs
 from tests.conftest import data_root
 
@@ -24,12 +27,19 @@ def test_daily_sessions_approx(spark):
         assert within(approx[day][1], sessions)
 
 
-def test_referrer_reach_approx(spark):
+@pytest.mark.parametrize("max_sketched", [None, 0, 5])
+def test_referrer_reach_approx(spark, max_sketched):
     folder = os.path.join(data_root(), "odd")
     exact = {r.referrer: (r.articles, r.sessions) for r in jobs.referrer_reach(spark, folder).collect()}
-    approx = {r.referrer: r for r in jobs.referrer_reach_approx(spark, folder).collect()}
+    if max_sketched is None:
+        result = jobs.referrer_reach_approx(spark, folder)
+    else:
+        result = R.referrer_reach_approx(jobs._weighted(spark, folder), max_sketched=max_sketched)
+    approx = {r.referrer: r for r in result.collect()}
     assert exact.keys() == approx.keys()
+    clicks = {r.referrer: r.clicks for r in R.referrer_clicks(jobs._weighted(spark, folder)).collect()}
     for ref, (articles, sessions) in exact.items():
+        assert approx[ref].clicks == clicks[ref]
         assert within(approx[ref].articles_approx, articles)
         assert within(approx[ref].sessions_approx, sessions)
 
