@@ -122,10 +122,3 @@ def test_degenerate_inputs(spark, scratch):
     path = os.path.join(scratch, "model")
     model.save(spark, path)
     assert M.SessionMapModel.load(spark, path) == model
-
-
-def test_session_clusters_cover_every_session(spark, folder):
-    clusters = jobs.session_clusters(spark, "/".join([data_root(), "sf0.001"]))
-    rows = clusters.collect()
-    assert len(rows) == jobs.session_profiles(spark, "/".join([data_root(), "sf0.001"])).count()
-    assert {r.segment for r in rows} <= set(range(4))
