@@ -28,8 +28,9 @@ def stream_enrich_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_click_files(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_output_dir(spark, "stream_click_ingest")
     lines = SC.read_table_stream(spark, data_dir, "click_lines", schemas.CLICK_LINES)
-    SC.start_click_ingest(lines, f"{out}/table", f"{out}/quarantine",
-                          f"{out}/checkpoint").awaitTermination()
+    for query in SC.start_click_ingest(lines, f"{out}/table", f"{out}/quarantine",
+                                       f"{out}/checkpoint"):
+        query.awaitTermination()
     return spark.read.parquet(f"{out}/table").select(*("file_name", "line_no") + schemas.CLICK_COLUMNS)
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from clicklens.session import work_dir
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
@@ -29,35 +28,53 @@ def write_bracketed_rows(df: DataFrame, cols: tuple[str, ...], path: str) -> Non
     df.select(bracketed_line(*cols).alias("value")).write.text(path)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
+COMMITS = "_commits"
+VERSION = "version"
+
+
+def committed_version(spark: SparkSession, table_path: str) -> int | None:
+    """Greatest committed version of a versioned table, None when it has none."""
     try:
-        spark.read.parquet(path).schema
-        return True
+        row = spark.read.option("recursiveFileLookup", "true").text(f"{table_path}/{COMMITS}").agg(
+            F.max(F.col("value").cast("int")).alias("v")).first()
     except AnalysisException:
-        return False
+        return None
+    return None if row is None or row["v"] is None else int(row["v"])
+
+
+def read_versioned(spark: SparkSession, table_path: str, version: int | None = None) -> DataFrame:
+    """One version of a versioned table (the latest committed one by default)."""
+    if version is None:
+        version = committed_version(spark, table_path)
+    if version is None:
+        raise FileNotFoundError(f"no committed version in {table_path}")
+    return spark.read.parquet(f"{table_path}/{VERSION}={version}")
 
 
 def upsert_latest(spark: SparkSession, updates: DataFrame, table_path: str,
                   key: str, order_by: tuple[str, ...]) -> DataFrame:
-    """Merge ``updates`` into the Parquet table at ``table_path``.
+    """Merge ``updates`` into the versioned Parquet table at ``table_path``.
 
     The table keeps one row per ``key``: the row with the greatest
-    ``order_by`` values among the stored rows and the updates.  Merging the
-    same updates again leaves the table unchanged, and merging in batches in
-    ``order_by`` order gives the same table as merging all at once.
+    ``order_by`` values among the current version and the updates.  Merging
+    the same updates again gives the same rows, and merging in batches in
+    ``order_by`` order gives the same rows as merging all at once.
 
-    The merged result is checkpointed to the shared working folder before the
-    table is overwritten, so the write never reads the files it replaces and a
-    lost executor recomputes from the checkpoint, not from the old table.
+    Every merge writes a new folder ``version=<n>`` and then records ``n`` in
+    ``_commits``; readers take the greatest committed version.  Nothing is
+    overwritten or deleted, so a failed merge leaves the previous version in
+    place and the new version never reads the files it replaces.
     """
+    current = committed_version(spark, table_path)
     combined = updates
-    if table_exists(spark, table_path):
-        combined = spark.read.parquet(table_path).select(*updates.columns).unionByName(updates)
+    if current is not None:
+        combined = read_versioned(spark, table_path, current).select(*updates.columns).unionByName(updates)
     cols = combined.columns
     merged = (combined.groupBy(key)
               .agg(F.max_by(F.struct(*cols), F.struct(*order_by)).alias("_r"))
               .select("_r.*"))
-    work_dir(spark)
-    merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    version = 1 if current is None else current + 1
+    merged.write.parquet(f"{table_path}/{VERSION}={version}")
+    spark.createDataFrame([(str(version),)], "value string").coalesce(1) \
+        .write.text(f"{table_path}/{COMMITS}/{version}")
+    return read_versioned(spark, table_path, version)

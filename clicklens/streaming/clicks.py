@@ -5,12 +5,14 @@ checkpoint folder, so it can be stopped and restarted at any time without
 losing or repeating a click:
 
 * appends go to the Parquet file sink, whose commit log makes each micro-batch
-  visible exactly once;
+  visible exactly once (files of a failed attempt stay unlisted);
 * running aggregations run in ``update`` mode; each micro-batch's updated
-  groups are written by ``foreachBatch`` into the partition ``batch_id=<id>``
-  with dynamic partition overwrite, so a batch replayed after a failure
-  replaces its own earlier output.  The current value of a group is its row in
-  the greatest ``batch_id`` (``current_rows``).
+  groups are appended by ``foreachBatch`` under ``batch_id=<id>``.  A batch
+  replayed after a failure recomputes the same values from the same state and
+  offsets, so a second copy changes nothing: the current value of a group is
+  its row in the greatest ``batch_id`` (``current_rows``).
+
+Nothing is overwritten or deleted by these sinks.
 
 Aggregations have no watermark on purpose: a click that arrives months late
 still updates its hour or session.  The state then grows with the number of
@@ -99,36 +101,37 @@ def read_enriched_table(spark: SparkSession, table: str) -> DataFrame:
 # -- ingest -------------------------------------------------------------------------
 
 def start_click_ingest(lines: DataFrame, table: str, quarantine: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True) -> list[StreamingQuery]:
     """Parse streamed click log lines; append good rows and quarantine bad ones.
 
-    Each micro-batch writes both outputs into its own ``batch_id`` partition,
-    replacing it when the batch is replayed, so every line lands exactly once.
+    Two queries over the same source, each with its own checkpoint and an
+    exactly-once file sink: typed rows to ``table``, bad lines to
+    ``quarantine``.  Every line lands exactly once in one of them.
     """
     parsed = I.parse_click_lines(lines.select("file_name", "line_no", "line"))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        for rows, path in ((I.good_rows(batch, I.CLICK_INGEST_COLUMNS), table),
-                           (I.bad_rows(batch), quarantine)):
-            (rows.withColumn(BATCH_ID, F.lit(batch_id)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_ID).parquet(path))
-        batch.unpersist()
-
-    return _start(parsed.writeStream.foreachBatch(write_batch), checkpoint, available_now)
+    outputs = ((I.good_rows(parsed, I.CLICK_INGEST_COLUMNS), table, "table"),
+               (I.bad_rows(parsed), quarantine, "quarantine"))
+    return [_start(rows.writeStream.format("parquet").outputMode("append").option("path", path),
+                   f"{checkpoint}/{name}", available_now)
+            for rows, path, name in outputs]
 
 
 # -- running aggregations ---------------------------------------------------------------
 
-def start_upsert_sink(updates: DataFrame, table: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
-    """Write the updated groups of each micro-batch to ``table/batch_id=<id>``."""
+def batch_appender(table: str):
+    """The ``foreachBatch`` writer: append a batch's rows under ``batch_id=<id>``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn(BATCH_ID, F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_ID).parquet(table))
+        (batch.withColumn(BATCH_ID, F.lit(batch_id)).write.mode("append")
+         .partitionBy(BATCH_ID).parquet(table))
+
+    return write_batch
+
 
-    writer = updates.writeStream.outputMode("update").foreachBatch(write_batch)
+def start_upsert_sink(updates: DataFrame, table: str, checkpoint: str,
+                      available_now: bool = True) -> StreamingQuery:
+    """Append the updated groups of each micro-batch to ``table/batch_id=<id>``."""
+    writer = updates.writeStream.outputMode("update").foreachBatch(batch_appender(table))
     return _start(writer, checkpoint, available_now)
 
 

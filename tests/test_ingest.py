@@ -104,5 +104,5 @@ def test_merge_is_idempotent_and_incremental(spark, scratch):
     for name in sorted(r.file_name for r in records.select("file_name").distinct().collect()):
         sinks.upsert_latest(spark, records.where(records.file_name == name), stepwise,
                             "article_id", ("file_name", "line_no"))
-    assert sorted(spark.read.parquet(stepwise).select(*records.columns).collect()) == first
+    assert sorted(sinks.read_versioned(spark, stepwise).select(*records.columns).collect()) == first
     assert len(first) == records.select("article_id").distinct().count()

@@ -67,7 +67,8 @@ def test_line_file_ingest_survives_restarts(spark, scratch):
 
     def run():
         stream = SC.read_line_files_stream(spark, landing, max_files_per_trigger=2)
-        SC.start_click_ingest(stream, table, quarantine, checkpoint).awaitTermination()
+        for query in SC.start_click_ingest(stream, table, quarantine, checkpoint):
+            query.awaitTermination()
 
     for i, name in enumerate(files):
         with open(os.path.join(landing, name), "w") as fh:
@@ -81,3 +82,18 @@ def test_line_file_ingest_survives_restarts(spark, scratch):
     assert as_multiset(got.collect()) == as_multiset(expected.collect())
     bad = spark.read.parquet(quarantine).select(*I.QUARANTINE_COLUMNS)
     assert as_multiset(bad.collect()) == as_multiset(I.bad_rows(parsed).collect())
+
+
+def test_replayed_batch_changes_nothing(spark, scratch):
+    table = os.path.join(scratch, "profiles")
+    write = SC.batch_appender(table)
+    first = spark.createDataFrame([("a", 1, 1, 0, 0, 0), (None, 2, 0, 2, 0, 0)],
+                                  "session_id string, total_views long, facebook long, direct long, "
+                                  "internal long, external long")
+    second = spark.createDataFrame([("a", 3, 1, 2, 0, 0)], first.schema)
+    write(first, 0)
+    write(second, 1)
+    expected = as_multiset(SC.current_rows(spark, table, ("session_id",), SC.PROFILE_VALUES).collect())
+    write(second, 1)  # the same batch again, as after a failure before its commit
+    again = as_multiset(SC.current_rows(spark, table, ("session_id",), SC.PROFILE_VALUES).collect())
+    assert again == expected == as_multiset([("a", 3, 1, 2, 0, 0), (None, 2, 0, 2, 0, 0)])
