@@ -36,3 +36,11 @@ def channel_flags(channel_col: Column | str) -> dict[str, Column]:
     """``is_direct``, ``is_internal``, ``is_facebook``, ``is_external`` as 0/1 ints."""
     ch = F.col(channel_col) if isinstance(channel_col, str) else channel_col
     return {f"is_{name}": (ch == F.lit(name)).cast("int") for name in CHANNELS}
+
+
+def channel_from_flags() -> Column:
+    """Channel name of an enriched row, read back from its 0/1 flag columns."""
+    return (F.when(F.col("is_direct") == 1, F.lit("direct"))
+            .when(F.col("is_internal") == 1, F.lit("internal"))
+            .when(F.col("is_facebook") == 1, F.lit("facebook"))
+            .otherwise(F.lit("external")))

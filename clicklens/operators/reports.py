@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.calendar import (
     DAYPARTS, SECONDS_PER_HOUR, daypart, floor_div, utc_date, utc_hour)
-from clicklens.functions.channel import CHANNELS
+from clicklens.functions.channel import CHANNELS, channel, channel_from_flags
 from clicklens.operators.bounds import Bound, to_epoch_seconds
 from clicklens.operators.enrich import weight_of
 
@@ -31,13 +31,6 @@ def _flag_sum(df: DataFrame, name: str) -> Column:
     return F.sum(F.col(f"is_{name}") * weight_of(df)).cast("long")
 
 
-def _channel_name() -> Column:
-    return (F.when(F.col("is_direct") == 1, F.lit("direct"))
-            .when(F.col("is_internal") == 1, F.lit("internal"))
-            .when(F.col("is_facebook") == 1, F.lit("facebook"))
-            .otherwise(F.lit("external")))
-
-
 # -- sessions ---------------------------------------------------------------
 
 def session_profiles(enriched: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -156,7 +149,7 @@ def hourly_channel_traffic(enriched: DataFrame) -> DataFrame:
     """Clicks per UTC hour (epoch seconds of its start) and channel."""
     return (enriched.where(F.col("clicked_at").isNotNull())
             .groupBy((floor_div("clicked_at", SECONDS_PER_HOUR) * F.lit(SECONDS_PER_HOUR)).alias("hour_start"),
-                     _channel_name().alias("channel"))
+                     channel_from_flags().alias("channel"))
             .agg(_count(enriched).alias("clicks")))
 
 
@@ -295,7 +288,6 @@ def click_sample(clicks: DataFrame, fraction: float = 0.01, seed: int = 17) -> D
 # -- click detail by section ------------------------------------------------------
 
 def _clicks_per_article_channel(clicks: DataFrame, site: str) -> DataFrame:
-    from clicklens.functions.channel import channel
     return (clicks.groupBy("article_id", channel("referrer", site).alias("channel"))
             .agg(F.count(F.lit(1)).alias("n")))
 

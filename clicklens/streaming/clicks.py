@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicklens import schemas
+from clicklens.functions.channel import channel_from_flags
 from clicklens.operators import enrich as E
 from clicklens.operators import reports as R
 from clicklens.sources import ingest as I
@@ -155,12 +156,8 @@ def session_profile_updates(clicks: DataFrame, articles: DataFrame, site: str) -
 def hourly_channel_updates(clicks: DataFrame, articles: DataFrame, site: str) -> DataFrame:
     """Running click counts per UTC hour window and channel of a click stream."""
     enriched = E.enrich_clicks_weighted(clicks, articles, site).where(F.col("clicked_at").isNotNull())
-    channel = (F.when(F.col("is_direct") == 1, F.lit("direct"))
-               .when(F.col("is_internal") == 1, F.lit("internal"))
-               .when(F.col("is_facebook") == 1, F.lit("facebook"))
-               .otherwise(F.lit("external")))
     counted = (enriched.groupBy(F.window(F.timestamp_seconds("clicked_at"), "1 hour").alias("w"),
-                                channel.alias("channel"))
+                                channel_from_flags().alias("channel"))
                .agg(F.sum("weight").cast("long").alias("clicks")))
     return counted.select(F.unix_seconds(F.col("w.start")).alias("hour_start"), "channel", "clicks")
 

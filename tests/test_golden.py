@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from clicklens.operators import enrich as E
 from clicklens.operators import features as M

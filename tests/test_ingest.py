@@ -6,7 +6,6 @@ import pytest
 from pyspark.errors import PySparkException
 
 from clicklens import schemas
-from clicklens.operators import reports as R
 from clicklens.plans import jobs
 from clicklens.sources import ingest as I
 from clicklens.sources import sinks
