@@ -22,13 +22,16 @@ from pyspark.sql import SparkSession
 # coalesces it to partitions of about ``advisoryPartitionSizeInBytes`` from the
 # measured map output, so the same settings fit 1 GB and 100 TB.  Streaming
 # aggregations keep unbounded state (sessions, hours), so the RocksDB state
-# store keeps it on local disk rather than in executor memory.
+# store keeps it on local disk rather than in executor memory.  When every
+# partition of a join's smaller side is measured under 64 MB, AQE replaces the
+# sort-merge join by a shuffled hash join, so the click side is not sorted.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "4000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
