@@ -44,3 +44,13 @@ def channel_from_flags() -> Column:
             .when(F.col("is_internal") == 1, F.lit("internal"))
             .when(F.col("is_facebook") == 1, F.lit("facebook"))
             .otherwise(F.lit("external")))
+
+
+def referrer_host(referrer: Column | str) -> Column:
+    """Lower-cased host of a referrer: scheme, path, query and port removed.
+
+    ``.`` (direct) stays ``.``; NULL stays NULL.
+    """
+    ref = F.col(referrer) if isinstance(referrer, str) else referrer
+    no_scheme = F.regexp_replace(F.lower(ref), r"^[a-z][a-z0-9+.\-]*://", "")
+    return F.regexp_extract(no_scheme, r"^[^/?#:]*", 0)

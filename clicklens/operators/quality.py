@@ -157,13 +157,3 @@ def click_arrival_delay(click_rows: DataFrame, articles: DataFrame) -> DataFrame
     return (delays.groupBy("delay_days")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.count_distinct("file_name").alias("files")))
-
-
-def normalized_host(referrer: Column | str) -> Column:
-    """Lower-cased host of a referrer: scheme, path, query and port removed.
-
-    ``.`` (direct) stays ``.``; NULL stays NULL.
-    """
-    ref = F.col(referrer) if isinstance(referrer, str) else referrer
-    no_scheme = F.regexp_replace(F.lower(ref), r"^[a-z][a-z0-9+.\-]*://", "")
-    return F.regexp_extract(no_scheme, r"^[^/?#:]*", 0)

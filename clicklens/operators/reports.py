@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.calendar import (
     DAYPARTS, SECONDS_PER_HOUR, daypart, floor_div, utc_date, utc_hour)
-from clicklens.functions.channel import CHANNELS, channel, channel_from_flags
+from clicklens.functions.channel import CHANNELS, channel, channel_from_flags, referrer_host
 from clicklens.operators.bounds import Bound, to_epoch_seconds
 from clicklens.operators.enrich import weight_of
 
@@ -352,12 +352,26 @@ def referrer_host_traffic(enriched: DataFrame) -> DataFrame:
 
     Referrers are logged with mixed case, schemes, paths and query strings;
     this folds them to one lower-cased host (see
-    ``quality.normalized_host``).  The channel columns keep the channel of
+    ``functions.channel.referrer_host``).  The channel columns keep the channel of
     each click as logged, so ``WWW.NORDAVIS.EXAMPLE`` clicks count as external
     under the host ``www.nordavis.example``.
     """
-    from clicklens.operators.quality import normalized_host
-    return (enriched.groupBy(normalized_host("referrer").alias("referrer_host"))
+    return (enriched.groupBy(referrer_host("referrer").alias("referrer_host"))
             .agg(_count(enriched).alias("clicks"),
                  F.count_distinct("session_id").alias("sessions"),
                  *[_flag_sum(enriched, name).alias(name) for name in CHANNELS]))
+
+
+def article_freshness(clicks: DataFrame, window_seconds: int = 86400) -> DataFrame:
+    """Per article id: clicks, clicks within ``window_seconds`` of publication, share.
+
+    ``age_seconds`` is already relative to publication, so no join is needed;
+    clicks with an unknown age count in ``clicks`` only.  ``first_day_share``
+    is ``first_day_clicks / clicks``.
+    """
+    age = F.col("age_seconds")
+    early = (age >= F.lit(0)) & (age < F.lit(window_seconds))
+    counted = clicks.groupBy("article_id").agg(
+        F.count(F.lit(1)).alias("clicks"),
+        F.count_if(F.coalesce(early, F.lit(False))).alias("first_day_clicks"))
+    return counted.withColumn("first_day_share", F.col("first_day_clicks") / F.col("clicks"))

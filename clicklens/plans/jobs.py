@@ -432,3 +432,13 @@ def click_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     records = I.good_rows(I.parse_article_lines(read_table(spark, data_dir, "article_lines")),
                           I.ARTICLE_INGEST_COLUMNS)
     return Q.click_arrival_delay(clicks, I.latest_per_article(records))
+
+
+def article_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each article's traffic comes in its first day."""
+    return R.article_freshness(read_clicks(spark, data_dir))
+
+
+def first_touch_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Through which channel new sessions arrive, month by month."""
+    return S.first_touch_channel_mix(S.session_first_touch(_weighted(spark, data_dir)))
