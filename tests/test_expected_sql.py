@@ -1,4 +1,4 @@
-"""Every report with reference SQL matches DuckDB running that SQL.
+"""Every report with expected SQL matches DuckDB running that SQL.
 
 Run over the smallest scale and over the tables with nulls, repeated rows and
 repeated keys.
@@ -10,11 +10,11 @@ import duckdb
 import pytest
 
 from clicklens.plans import jobs, streams
-from clicklens.plans.oracle import reference_sql, reference_sql_all
+from clicklens.plans.expected import expected_sql, expected_sql_all
 from tests.conftest import as_multiset, data_root
 
 TABLES = ["article_reads", "click_log", "article_lines", "click_lines", "profile_lines"]
-NAMES = sorted(reference_sql_all())
+NAMES = sorted(expected_sql_all())
 
 
 def job_for(name):
@@ -34,10 +34,10 @@ def folder(request):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_expected_sql(spark, folder, name):
     path, con = folder
     df = job_for(name)(spark, path)
-    expected = con.execute(reference_sql(name)).fetchall()
+    expected = con.execute(expected_sql(name)).fetchall()
     columns = [d[0] for d in con.description]
     assert df.columns == columns
     assert as_multiset(df.collect()) == as_multiset(expected)
