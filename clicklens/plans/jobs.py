@@ -139,12 +139,12 @@ def ingest_profile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_article_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the parsed export records into an article table keyed by id.
 
-    The merge runs twice; the second run leaves the table unchanged.
+    Merging the same records again, or file by file in file-name order, gives
+    the same table (see ``sinks.upsert_latest``).
     """
     parsed = I.parse_article_lines(read_table(spark, data_dir, "article_lines"))
     records = I.good_rows(parsed, schemas.ARTICLE_COLUMNS + ("file_name", "line_no"))
     table = new_output_dir(spark, "article_table")
-    sinks.upsert_latest(spark, records, table, "article_id", ("file_name", "line_no"))
     return sinks.upsert_latest(spark, records, table, "article_id", ("file_name", "line_no"))
 
 
