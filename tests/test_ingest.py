@@ -105,3 +105,13 @@ def test_merge_is_idempotent_and_incremental(spark, scratch):
                             "article_id", ("file_name", "line_no"))
     assert sorted(sinks.read_versioned(spark, stepwise).select(*records.columns).collect()) == first
     assert len(first) == records.select("article_id").distinct().count()
+
+
+def test_strict_write_leaves_no_files(spark, scratch):
+    folder = os.path.join(data_root(), "sf0.001")
+    parsed = I.parse_article_lines(spark.read.parquet(f"{folder}/article_lines.parquet"))
+    out = os.path.join(scratch, "strict")
+    with pytest.raises(PySparkException, match="bad article line"):
+        sinks.write_table(I.fail_on_bad_lines(parsed, "article", I.ARTICLE_INGEST_COLUMNS), out)
+    written = [f for _, _, files in os.walk(out) for f in files if not f.startswith((".", "_"))]
+    assert written == []
