@@ -32,6 +32,28 @@ def channel(referrer: Column | str, site: str) -> Column:
             .otherwise(F.lit("external")))
 
 
+def channel_code(referrer: Column | str, site: str) -> Column:
+    """The channel as a small integer, its position in ``CHANNELS`` (0 direct,
+    1 internal, 2 facebook, 3 external), by the same rules as ``channel``.
+
+    Cheaper to carry through a shuffle than the referrer text.
+    """
+    if not site:
+        raise ValueError("site must be a non-empty host name")
+    ref = F.col(referrer) if isinstance(referrer, str) else referrer
+    code = {name: F.lit(i).cast("tinyint") for i, name in enumerate(CHANNELS)}
+    return (F.when(ref.contains(site), code["internal"])
+            .when(ref == F.lit(DIRECT_MARKER), code["direct"])
+            .when(ref.contains(FACEBOOK_MARKER), code["facebook"])
+            .otherwise(code["external"]))
+
+
+def code_flags(code: Column | str) -> dict[str, Column]:
+    """``is_<channel>`` 0/1 int flags from a channel code."""
+    c = F.col(code) if isinstance(code, str) else code
+    return {f"is_{name}": (c == F.lit(i)).cast("int") for i, name in enumerate(CHANNELS)}
+
+
 def channel_flags(channel_col: Column | str) -> dict[str, Column]:
     """``is_direct``, ``is_internal``, ``is_facebook``, ``is_external`` as 0/1 ints."""
     ch = F.col(channel_col) if isinstance(channel_col, str) else channel_col

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from clicklens import schemas
 from clicklens.functions.calendar import daypart, utc_date, utc_hour
-from clicklens.functions.channel import channel, channel_flags
+from clicklens.functions.channel import channel_code, code_flags
 
 WEIGHT = "weight"
 
@@ -54,12 +54,25 @@ def click_time(clicks: DataFrame, articles: DataFrame) -> DataFrame:
                     click_epoch(F.col("published_at"), F.col("age_seconds")).alias("clicked_at")))
 
 
-def derived_fields(clicked_at: Column, referrer: Column, site: str,
-                   midnight: str = "Night", month_base: int = 1) -> list[Column]:
+CODE = "_channel"
+
+
+def with_channel_code(clicks: DataFrame, site: str) -> DataFrame:
+    """Click columns plus the channel code, computed on the click side.
+
+    The channel depends on the referrer only, so it is computed before the
+    join: a report that needs the channel but not the referrer then shuffles
+    one small integer per click instead of the referrer text (column pruning
+    drops the referrer from the exchange).
+    """
+    return clicks.select(*schemas.CLICK_COLUMNS, channel_code("referrer", site).alias(CODE))
+
+
+def derived_fields(clicked_at: Column, midnight: str = "Night",
+                   month_base: int = 1) -> list[Column]:
     """Calendar, daypart and channel flag columns of the enriched click table."""
     date = utc_date(clicked_at)
-    ch = channel(referrer, site)
-    flags = channel_flags(ch)
+    flags = code_flags(CODE)
     return [
         F.year(date).alias("year"),
         (F.month(date) - F.lit(1 - month_base)).alias("month"),
@@ -78,10 +91,12 @@ def enrich_clicks(clicks: DataFrame, articles: DataFrame, site: str,
     four 0/1 channel flags.  Calendar fields and daypart are NULL when
     ``clicked_at`` is.
     """
-    timed = click_time(clicks, articles)
+    published = articles.select("article_id", "published_at")
+    timed = (with_channel_code(clicks, site).join(published, "article_id", "inner")
+             .select(*schemas.CLICK_COLUMNS, CODE,
+                     click_epoch(F.col("published_at"), F.col("age_seconds")).alias("clicked_at")))
     return timed.select(*schemas.CLICK_COLUMNS, "clicked_at",
-                        *derived_fields(F.col("clicked_at"), F.col("referrer"),
-                                        site, midnight, month_base))
+                        *derived_fields(F.col("clicked_at"), midnight, month_base))
 
 
 def article_weights(articles: DataFrame) -> DataFrame:
@@ -109,13 +124,12 @@ def enrich_clicks_weighted(clicks: DataFrame, articles: DataFrame, site: str,
     Each row stands for ``weight`` identical rows of ``enrich_clicks``; counts
     are ``sum(weight)``, distinct counts are unchanged.
     """
-    timed = (clicks.join(article_weights(articles), "article_id", "inner")
-             .select(*schemas.CLICK_COLUMNS,
+    timed = (with_channel_code(clicks, site).join(article_weights(articles), "article_id", "inner")
+             .select(*schemas.CLICK_COLUMNS, CODE,
                      click_epoch(F.col("published_at"), F.col("age_seconds")).alias("clicked_at"),
                      WEIGHT))
     return timed.select(*schemas.CLICK_COLUMNS, "clicked_at",
-                        *derived_fields(F.col("clicked_at"), F.col("referrer"),
-                                        site, midnight, month_base),
+                        *derived_fields(F.col("clicked_at"), midnight, month_base),
                         WEIGHT)
 
 

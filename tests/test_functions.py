@@ -2,7 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicklens.functions import (
-    channel, daypart, floor_div, is_blank, parse_decimal, parse_int, tokens, utc_date, utc_hour)
+    CHANNELS, channel, daypart, floor_div, is_blank, parse_decimal, parse_int, tokens, utc_date,
+    utc_hour)
+from clicklens.functions.channel import channel_code
 
 
 def one(spark, expr, value, schema):
@@ -24,6 +26,15 @@ def test_channel_rules(spark, referrer, expected):
     assert one(spark, channel(F.col("r0"), "www.news.example"), referrer, "r0 string") == expected
 
 
+def test_channel_code_agrees_with_channel(spark):
+    referrers = ["www.news.example", "www.news.example/facebook.html", ".", "www.facebook.com",
+                 "facebookapp", "www.Facebook.com", "search.example", None, ".."]
+    df = spark.createDataFrame([(r,) for r in referrers], "r string")
+    rows = df.select(channel("r", "www.news.example").alias("name"),
+                     channel_code("r", "www.news.example").alias("code")).collect()
+    assert all(CHANNELS[r.code] == r.name for r in rows)
+
+
 def test_channel_needs_site():
     with pytest.raises(ValueError):
         channel(F.col("x"), "")
