@@ -153,10 +153,20 @@ def session_profile_updates(clicks: DataFrame, articles: DataFrame, site: str) -
     return R.session_profiles(E.enrich_clicks_weighted(clicks, articles, site))
 
 
-def hourly_channel_updates(clicks: DataFrame, articles: DataFrame, site: str) -> DataFrame:
-    """Running click counts per UTC hour window and channel of a click stream."""
+def hourly_channel_updates(clicks: DataFrame, articles: DataFrame, site: str,
+                           lateness: str | None = None) -> DataFrame:
+    """Running click counts per UTC hour window and channel of a click stream.
+
+    By default no click is dropped for lateness and the state keeps every
+    hour.  With ``lateness`` (for example ``"30 days"``) a watermark on the
+    click time lets Spark drop the state of hours older than that and ignore
+    clicks arriving later still: bounded state for an inexact tail.
+    """
     enriched = E.enrich_clicks_weighted(clicks, articles, site).where(F.col("clicked_at").isNotNull())
-    counted = (enriched.groupBy(F.window(F.timestamp_seconds("clicked_at"), "1 hour").alias("w"),
+    enriched = enriched.withColumn("_click_ts", F.timestamp_seconds("clicked_at"))
+    if lateness:
+        enriched = enriched.withWatermark("_click_ts", lateness)
+    counted = (enriched.groupBy(F.window("_click_ts", "1 hour").alias("w"),
                                 channel_from_flags().alias("channel"))
                .agg(F.sum("weight").cast("long").alias("clicks")))
     return counted.select(F.unix_seconds(F.col("w.start")).alias("hour_start"), "channel", "clicks")

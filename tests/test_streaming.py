@@ -97,3 +97,17 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     write(second, 1)  # the same batch again, as after a failure before its commit
     again = as_multiset(SC.current_rows(spark, table, ("session_id",), SC.PROFILE_VALUES).collect())
     assert again == expected == as_multiset([("a", 3, 1, 2, 0, 0), (None, 2, 0, 2, 0, 0)])
+
+
+def test_hourly_counts_with_a_watermark(spark, scratch):
+    folder = os.path.join(data_root(), "sf0.001")
+    articles = spark.read.parquet(f"{folder}/article_reads.parquet")
+    clicks = spark.read.parquet(f"{folder}/click_log.parquet").select(*schemas.CLICK_COLUMNS)
+    landing = os.path.join(scratch, "landing")
+    land_parts(clicks, landing, 2)
+    stream = spark.readStream.schema(schemas.CLICKS).parquet(landing)
+    updates = SC.hourly_channel_updates(stream, articles, SITE, lateness="3650 days")
+    SC.start_upsert_sink(updates, scratch + "/t", scratch + "/cp").awaitTermination()
+    got = SC.current_rows(spark, scratch + "/t", ("hour_start", "channel"), ("clicks",))
+    batch = R.hourly_channel_traffic(E.enrich_clicks(clicks, articles, SITE))
+    assert as_multiset(got.collect()) == as_multiset(batch.collect())
