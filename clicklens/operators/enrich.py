@@ -8,8 +8,14 @@ on m article rows gives m rows.
 Join strategy is left to Spark.  The article side is not forced into a
 broadcast: adaptive execution measures it at run time and broadcasts it only
 when it is below ``spark.sql.adaptive.autoBroadcastJoinThreshold``; otherwise
-the join is a sort-merge join whose skewed partitions (the hot article) are
-split by the adaptive skew-join rule.
+the join is a sort-merge join (or, under the measured local-map threshold, a
+shuffled hash join) whose skewed partitions (the hot article) are split by
+the adaptive skew-join rule.  Both join inputs are kept as plain shuffles,
+which that rule requires.
+
+The channel depends on the referrer only, so it is computed on the click side
+before the join, as a one-byte code; reports that do not use the referrer
+text then do not shuffle it.
 
 Reports that only count rows use the *weighted* form: the article side is
 first reduced to one row per ``(article_id, published_at)`` with ``weight`` =
@@ -27,6 +33,7 @@ from clicklens.functions.calendar import daypart, utc_date, utc_hour
 from clicklens.functions.channel import channel_code, code_flags
 
 WEIGHT = "weight"
+CODE = "_channel"
 
 
 def click_epoch(published_at: Column, age_seconds: Column) -> Column:
@@ -54,9 +61,6 @@ def click_time(clicks: DataFrame, articles: DataFrame) -> DataFrame:
                     click_epoch(F.col("published_at"), F.col("age_seconds")).alias("clicked_at")))
 
 
-CODE = "_channel"
-
-
 def with_channel_code(clicks: DataFrame, site: str) -> DataFrame:
     """Click columns plus the channel code, computed on the click side.
 
