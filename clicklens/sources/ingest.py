@@ -1,8 +1,9 @@
 """Ingest jobs: raw export and log lines into typed tables.
 
 Input rows are ``file_name, line_no, line`` (see ``read_text_lines``).  Each
-parser returns one DataFrame with the typed columns, the original line and an
-``is_good`` flag; ``good_rows`` and ``bad_rows`` split it.  The parsing is pure
+parser returns one DataFrame with the typed columns, the original line, the
+``reason`` a line is bad (NULL when good) and an ``is_good`` flag;
+``good_rows`` and ``bad_rows`` split it.  The parsing is pure
 column expressions, so it runs in whole-stage generated code on the executors
 and needs no shuffle.
 
@@ -29,7 +30,7 @@ from clicklens.functions.parsing import (
     BLANK_CHARS, is_blank, parse_decimal, parse_int, tokens)
 
 HEADER_LINE_NO = 1
-QUARANTINE_COLUMNS = ("file_name", "line_no", "line")
+QUARANTINE_COLUMNS = ("file_name", "line_no", "line", "reason")
 
 ARTICLE_INGEST_COLUMNS = ("file_name", "line_no") + schemas.ARTICLE_COLUMNS
 CLICK_INGEST_COLUMNS = ("file_name", "line_no") + schemas.CLICK_COLUMNS
@@ -42,11 +43,12 @@ CLICK_MIN_TOKENS = 4
 PROFILE_FIELDS = 5
 
 
-def _all_not_null(cols: list[Column]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & c.isNotNull()
-    return cond
+def _reason(n_tokens: Column, min_tokens: int, fields: list[tuple[str, Column]]) -> Column:
+    """Why a line is bad, or NULL for a good line: the first failed check."""
+    reason = F.when(n_tokens < F.lit(min_tokens), F.lit(f"fewer than {min_tokens} tokens"))
+    for name, value in fields:
+        reason = reason.when(value.isNull(), F.lit(f"bad {name}"))
+    return reason
 
 
 def _data_lines(lines: DataFrame, has_header: bool = True) -> DataFrame:
@@ -78,12 +80,13 @@ def parse_article_lines(lines: DataFrame) -> DataFrame:
     }
     tokenized = _data_lines(lines).select("file_name", "line_no", "line",
                                           tokens("line").alias("_t"))
-    checks = [typed[c] for c in schemas.ARTICLE_COLUMNS if c not in ("url", "section")]
+    checks = [c for c in schemas.ARTICLE_COLUMNS if c not in ("url", "section")]
+    reason = _reason(n, ARTICLE_MIN_TOKENS, [(c, typed[c]) for c in checks])
     return tokenized.select(
         "file_name", "line_no",
         *[typed[c].alias(c) for c in schemas.ARTICLE_COLUMNS],
-        "line",
-        ((n >= ARTICLE_MIN_TOKENS) & _all_not_null(checks)).alias("is_good"))
+        "line", reason.alias("reason"),
+        reason.isNull().alias("is_good"))
 
 
 def parse_click_lines(lines: DataFrame) -> DataFrame:
@@ -99,12 +102,13 @@ def parse_click_lines(lines: DataFrame) -> DataFrame:
     extra = [c for c in lines.columns if c not in schemas.LINES.fieldNames()]
     tokenized = _data_lines(lines).select("file_name", "line_no", "line", *extra,
                                           tokens("line").alias("_t"))
+    reason = _reason(n, CLICK_MIN_TOKENS,
+                     [("article_id", typed["article_id"]), ("age_seconds", typed["age_seconds"])])
     return tokenized.select(
         "file_name", "line_no",
         *[typed[c].alias(c) for c in schemas.CLICK_COLUMNS],
-        "line", *extra,
-        ((n >= CLICK_MIN_TOKENS)
-         & _all_not_null([typed["article_id"], typed["age_seconds"]])).alias("is_good"))
+        "line", *extra, reason.alias("reason"),
+        reason.isNull().alias("is_good"))
 
 
 def parse_profile_lines(lines: DataFrame) -> DataFrame:
@@ -121,8 +125,10 @@ def parse_profile_lines(lines: DataFrame) -> DataFrame:
         "file_name", "line_no", "line", pieces.alias("_v"))
     v = F.col("_v")
     values = [F.get(v, i).alias(name) for i, name in enumerate(schemas.PROFILE_FEATURES)]
-    good = (F.size(v) == PROFILE_FIELDS) & F.forall(v, lambda x: x.isNotNull())
-    return split.select("file_name", "line_no", *values, "line", good.alias("is_good"))
+    reason = (F.when(F.size(v) != PROFILE_FIELDS, F.lit(f"not {PROFILE_FIELDS} values"))
+              .when(~F.forall(v, lambda x: x.isNotNull()), F.lit("value not a number")))
+    return split.select("file_name", "line_no", *values, "line", reason.alias("reason"),
+                        reason.isNull().alias("is_good"))
 
 
 def good_rows(parsed: DataFrame, columns: tuple[str, ...]) -> DataFrame:
@@ -131,7 +137,7 @@ def good_rows(parsed: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 
 
 def bad_rows(parsed: DataFrame) -> DataFrame:
-    """The quarantined lines: ``file_name, line_no, line``."""
+    """The quarantined lines: ``file_name, line_no, line`` and the ``reason``."""
     return parsed.where(~F.col("is_good")).select(*QUARANTINE_COLUMNS)
 
 
@@ -142,7 +148,8 @@ def fail_on_bad_lines(parsed: DataFrame, what: str, columns: tuple[str, ...]) ->
     on the result (a write, a count) fails when a bad line exists.
     """
     message = F.concat(F.lit(f"bad {what} line "), F.col("file_name"), F.lit(":"),
-                       F.col("line_no").cast("string"), F.lit(": "), F.col("line"))
+                       F.col("line_no").cast("string"), F.lit(" ("), F.col("reason"), F.lit("): "),
+                       F.col("line"))
     checked = parsed.where(F.when(F.col("is_good"), F.lit(True))
                            .otherwise(F.raise_error(message)))
     return checked.select(*columns)
