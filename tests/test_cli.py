@@ -20,7 +20,7 @@ def test_runs_a_job(spark, scratch):
     out = os.path.join(scratch, "out")
     # The job builds its session with getOrCreate, which applies the
     # recommended settings to the running test session; put them back after.
-    saved = {key: spark.conf.get(key, None) for key in RECOMMENDED_CONF}
+    saved = {key: spark.conf.get(key, None) for key in RECOMMENDED_CONF if key.startswith("spark.sql.")}
     try:
         assert main(["daily_traffic", folder, out]) == 0
     finally:
