@@ -111,3 +111,17 @@ def test_hourly_counts_with_a_watermark(spark, scratch):
     got = SC.current_rows(spark, scratch + "/t", ("hour_start", "channel"), ("clicks",))
     batch = R.hourly_channel_traffic(E.enrich_clicks(clicks, articles, SITE))
     assert as_multiset(got.collect()) == as_multiset(batch.collect())
+
+
+def test_table_stream_reads_a_folder_table(spark, scratch):
+    folder = os.path.join(data_root(), "sf0.001")
+    clicks = spark.read.parquet(f"{folder}/click_log.parquet").select(*schemas.CLICK_COLUMNS)
+    data = os.path.join(scratch, "data")
+    clicks.repartition(3).write.parquet(os.path.join(data, "click_log.parquet"))
+    for source_dir in (data, folder):
+        stream = SC.read_table_stream(spark, source_dir, "click_log", schemas.CLICKS)
+        out = os.path.join(scratch, "copy-" + str(abs(hash(source_dir))))
+        query = (stream.writeStream.format("parquet").option("path", out + "/t")
+                 .option("checkpointLocation", out + "/cp").trigger(availableNow=True).start())
+        query.awaitTermination()
+        assert as_multiset(spark.read.parquet(out + "/t").collect()) == as_multiset(clicks.collect())
