@@ -57,11 +57,13 @@ def enrich_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def click_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each click with its absolute time, one row per click and article row."""
     articles, clicks = _tables(spark, data_dir)
     return E.click_time(clicks, articles)
 
 
 def click_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each click with all fields of its article row, the relation drill-downs filter."""
     articles, clicks = _tables(spark, data_dir)
     return E.click_detail(articles, clicks)
 
@@ -69,31 +71,37 @@ def click_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- drill-downs ------------------------------------------------------------------
 
 def traffic_published_between(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks on articles published in the configured range (publication time, not click time)."""
     articles, clicks = _tables(spark, data_dir)
     return T.traffic_published_between(articles, clicks, site.PUBLISHED_FROM, site.PUBLISHED_UNTIL)
 
 
 def traffic_with_facebook_counter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All clicks on articles whose Facebook view counter is above zero."""
     articles, clicks = _tables(spark, data_dir)
     return T.traffic_with_channel(articles, clicks, "facebook")
 
 
 def traffic_from_referrer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks whose referrer is exactly the site's own host."""
     articles, clicks = _tables(spark, data_dir)
     return T.traffic_from_referrer(articles, clicks, site.SITE_HOST)
 
 
 def traffic_in_section(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks on articles of the not-live section: traffic to articles not yet live."""
     articles, clicks = _tables(spark, data_dir)
     return T.traffic_in_section(articles, clicks, site.NOT_LIVE_SECTION)
 
 
 def distinct_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct referrers seen on clicks of known articles, all channels."""
     articles, clicks = _tables(spark, data_dir)
     return E.known_values(clicks, articles, "referrer")
 
 
 def distinct_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct article sections, compared exactly."""
     return R.distinct_values(read_articles(spark, data_dir), "section")
 
 
@@ -113,6 +121,7 @@ def _ingest(spark: SparkSession, parsed: DataFrame, columns: tuple[str, ...],
 
 
 def ingest_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse article export lines into the typed article table; quarantine bad lines."""
     parsed = I.parse_article_lines(read_table(spark, data_dir, "article_lines"))
     return _ingest(spark, parsed, I.ARTICLE_INGEST_COLUMNS, "articles")
 
@@ -127,11 +136,13 @@ def ingest_articles_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse daily click log lines into the typed click table; quarantine bad lines."""
     parsed = I.parse_click_lines(read_table(spark, data_dir, "click_lines").select(*schemas.LINES.fieldNames()))
     return _ingest(spark, parsed, I.CLICK_INGEST_COLUMNS, "clicks")
 
 
 def ingest_profile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse exported feature rows into five numbers; quarantine other lines."""
     parsed = I.parse_profile_lines(read_table(spark, data_dir, "profile_lines"))
     return _ingest(spark, parsed, I.PROFILE_INGEST_COLUMNS, "profile_rows")
 
@@ -151,16 +162,19 @@ def merge_article_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- raw files ----------------------------------------------------------------------
 
 def raw_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per raw article or click file, and lines mentioning the not-live section."""
     lines = (read_table(spark, data_dir, "article_lines").select("file_name", "line")
              .unionByName(read_table(spark, data_dir, "click_lines").select("file_name", "line")))
     return Q.raw_file_stats(lines, site.NOT_LIVE_SECTION)
 
 
 def count_not_live_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw article lines mentioning the not-live section: articles not yet live."""
     return Q.count_lines_containing(read_table(spark, data_dir, "article_lines"), site.NOT_LIVE_SECTION)
 
 
 def raw_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All raw click log lines, headers and bad lines included."""
     return Q.row_count(read_table(spark, data_dir, "click_lines"), "lines")
 
 
@@ -174,6 +188,7 @@ def export_session_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clicks on unknown articles to a quarantine table."""
     articles, clicks = _tables(spark, data_dir)
     out = new_output_dir(spark, "orphan_clicks")
     sinks.write_table(Q.orphan_clicks(clicks, articles), out)
@@ -183,23 +198,28 @@ def orphan_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- quality --------------------------------------------------------------------------
 
 def duplicate_article_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article ids on several rows, with their number of distinct versions."""
     return Q.duplicate_article_ids(read_articles(spark, data_dir))
 
 
 def duplicate_click_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click rows logged more than once, with their number of copies."""
     return Q.duplicate_click_rows(read_clicks(spark, data_dir))
 
 
 def click_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the click log breaking each data rule."""
     articles, clicks = _tables(spark, data_dir)
     return Q.click_quality_report(clicks, articles)
 
 
 def article_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the article table breaking each data rule."""
     return Q.article_quality_report(read_articles(spark, data_dir), site.NOT_LIVE_SECTION)
 
 
 def article_counter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each article's exported view counter against the clicks logged for it."""
     articles, clicks = _tables(spark, data_dir)
     return Q.article_counter_reconciliation(articles, clicks)
 
@@ -207,52 +227,64 @@ def article_counter_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
 # -- sessions ---------------------------------------------------------------------------
 
 def session_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session, clicks and their split over the four channels (the flagship report)."""
     return _profiles(spark, data_dir)
 
 
 def repeat_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles of sessions with more than one click."""
     return R.repeat_sessions(_profiles(spark, data_dir), site.REPEAT_MIN_VIEWS)
 
 
 def session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session, clicks, distinct articles, first and last click and duration."""
     return S.session_stats(_weighted(spark, data_dir))
 
 
 def session_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of sessions per session length."""
     return R.session_length_histogram(_profiles(spark, data_dir))
 
 
 def session_first_touch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session, its first click and the channel it came through."""
     return S.session_first_touch(_weighted(spark, data_dir))
 
 
 def article_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How readers move from one article to the next within a session."""
     return S.article_transitions(_weighted(spark, data_dir))
 
 
 def co_read_article_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article pairs read together in at least the configured number of sessions."""
     return S.co_read_article_pairs(_weighted(spark, data_dir), site.CO_READ_MIN_SESSIONS)
 
 
 # -- traffic reports ----------------------------------------------------------------------
 
 def monthly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of the configured year, distinct sessions and articles clicked."""
     return R.monthly_reach(_weighted(spark, data_dir), site.REACH_YEAR)
 
 
 def referrer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per referrer, distinct articles and sessions it brought."""
     return R.referrer_reach(_weighted(spark, data_dir))
 
 
 def referrer_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per referrer, exact clicks and estimated reach, cheap over the full log."""
     return R.referrer_reach_approx(_weighted(spark, data_dir))
 
 
 def daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC click date, clicks, distinct sessions and distinct articles."""
     return R.daily_traffic(_weighted(spark, data_dir))
 
 
 def daily_sessions_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC click date, exact clicks and estimated distinct sessions."""
     return R.daily_sessions_approx(_weighted(spark, data_dir))
 
 
@@ -267,36 +299,44 @@ def daypart_share_app_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daypart_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks by part of day and channel."""
     return R.daypart_by_channel(_weighted(spark, data_dir))
 
 
 def hourly_channel_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per UTC hour and channel, a time series of the traffic mix."""
     return R.hourly_channel_traffic(_weighted(spark, data_dir))
 
 
 def channel_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per click month, clicks and each channel's share."""
     return R.channel_share_by_month(_weighted(spark, data_dir))
 
 
 def top_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Referrers bringing at least the configured number of clicks, largest first."""
     return R.top_referrers(_weighted(spark, data_dir), site.TOP_REFERRER_MIN_CLICKS)
 
 
 def facebook_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per referrer matching the Facebook pattern, largest first."""
     return R.referrers_like(_weighted(spark, data_dir), site.FACEBOOK_PATTERN)
 
 
 def channel_mix_by_section(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per section, clicks and their split over the channels."""
     articles, clicks = _tables(spark, data_dir)
     return R.channel_mix_by_section(articles, clicks, site.SITE_HOST)
 
 
 def section_path_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks and sessions for every level of the section tree."""
     articles, clicks = _tables(spark, data_dir)
     return R.section_path_rollup(articles, clicks)
 
 
 def top_articles_per_section(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most clicked articles of each section."""
     articles, clicks = _tables(spark, data_dir)
     return R.top_articles_per_section(articles, clicks, site.TOP_ARTICLES_PER_SECTION)
 
@@ -304,64 +344,78 @@ def top_articles_per_section(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- articles ---------------------------------------------------------------------------
 
 def views_by_publish_daypart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article view counters by part of day of publication, for the configured day."""
     return R.views_by_publish_daypart(read_articles(spark, data_dir), site.DAYPART_DAY)
 
 
 def article_views_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """View counter per article published in the configured range."""
     return R.article_views(read_articles(spark, data_dir), site.VIEWS_FROM, site.VIEWS_UNTIL)
 
 
 def publication_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles published per UTC day and section, with their view counters."""
     return R.publication_volume(read_articles(spark, data_dir))
 
 
 # -- click log ---------------------------------------------------------------------------
 
 def article_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per article id of the click log, clicks and distinct sessions."""
     return R.article_reach(read_clicks(spark, data_dir))
 
 
 def click_age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per whole hour after publication."""
     return R.click_age_histogram(read_clicks(spark, data_dir))
 
 
 def article_click_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per article, approximate median and 90th percentile of click age."""
     return R.article_click_age_quantiles(read_clicks(spark, data_dir))
 
 
 def top_articles_by_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most clicked article ids of the click log, ranked."""
     return R.top_articles_by_clicks(read_clicks(spark, data_dir), site.TOP_ARTICLES)
 
 
 def click_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible one-percent Bernoulli sample of the click log."""
     return R.click_sample(read_clicks(spark, data_dir), site.SAMPLE_FRACTION, site.SAMPLE_SEED)
 
 
 # -- segmentation ----------------------------------------------------------------------------
 
 def profile_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of the five profile features before scaling."""
     return M.feature_summary(_profiles(spark, data_dir))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of profile features."""
     return M.correlations(_profiles(spark, data_dir))
 
 
 def standardized_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session profiles scaled to zero mean and unit sample variance."""
     profiles = _checkpointed_profiles(spark, data_dir)
     model = M.fit_session_map(profiles)
     return model.standardizer.transform(profiles, keep=("session_id",))
 
 
 def scaled_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of the standardized profile features, to check the scaling."""
     return M.feature_summary(standardized_profiles(spark, data_dir))
 
 
 def profile_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loadings of the first two principal components of the standardized profiles."""
     return M.fit_session_map(_profiles(spark, data_dir)).loadings_frame(spark)
 
 
 def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eigenvalue and share of variance of each principal component."""
     return M.fit_session_map(_profiles(spark, data_dir)).explained_variance_frame(spark)
 
 

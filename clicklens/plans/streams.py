@@ -18,6 +18,7 @@ from clicklens.streaming import clicks as SC
 
 
 def stream_enrich_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich the click log as a stream, appending to the enriched click table."""
     out = new_output_dir(spark, "stream_enriched")
     clicks = SC.read_table_stream(spark, data_dir, "click_log", schemas.CLICKS)
     enriched = SC.enrich_click_stream(clicks, read_articles(spark, data_dir), site.SITE_HOST)
@@ -26,6 +27,7 @@ def stream_enrich_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ingest_click_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest click log lines as a stream: typed rows and quarantined lines."""
     out = new_output_dir(spark, "stream_click_ingest")
     lines = SC.read_table_stream(spark, data_dir, "click_lines", schemas.CLICK_LINES)
     for query in SC.start_click_ingest(lines, f"{out}/table", f"{out}/quarantine",
@@ -35,6 +37,7 @@ def stream_ingest_click_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_session_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep session profiles up to date as clicks stream in."""
     out = new_output_dir(spark, "stream_profiles")
     clicks = SC.read_table_stream(spark, data_dir, "click_log", schemas.CLICKS)
     updates = SC.session_profile_updates(clicks, read_articles(spark, data_dir), site.SITE_HOST)
@@ -43,6 +46,7 @@ def stream_session_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_channel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep click counts per UTC hour and channel as clicks stream in, late clicks included."""
     out = new_output_dir(spark, "stream_hourly")
     clicks = SC.read_table_stream(spark, data_dir, "click_log", schemas.CLICKS)
     updates = SC.hourly_channel_updates(clicks, read_articles(spark, data_dir), site.SITE_HOST)
