@@ -1,11 +1,12 @@
 """The two end-to-end runs: the batch application and the notebook reports.
 
 Both start from raw export and log lines, ingest them (dropping headers,
-blank lines and bad lines), enrich the clicks once and write every report to
-its own folder.  The enriched clicks are checkpointed to the shared working
-folder, so the reports read a materialized table instead of re-running the
-ingest and the join for each report.  Each run returns one row per report:
-its name, the folder it was written to and its number of rows.
+blank lines and bad lines, which go to quarantine tables), enrich the clicks
+once and write every report to its own folder of the run.  The typed tables
+are written and read back, and the enriched clicks are checkpointed to the
+shared working folder, so the reports read materialized tables instead of
+re-running the ingest and the join for each report.  Each run returns one row
+per report: its name, the folder it was written to and its number of rows.
 """
 
 from __future__ import annotations
@@ -17,23 +18,29 @@ from clicklens.operators import enrich as E
 from clicklens.operators import reports as R
 from clicklens.operators import traffic as T
 from clicklens.plans import site
-from clicklens.session import new_output_dir, work_dir
+from clicklens.session import new_output_dir
 from clicklens.sources import ingest as I
+from clicklens.sources import sinks
 from clicklens.sources.tables import read_table
 
 
-def _ingested(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Articles and clicks parsed from the raw lines, good lines only."""
-    articles = I.good_rows(I.parse_article_lines(read_table(spark, data_dir, "article_lines")),
-                           schemas.ARTICLE_COLUMNS)
+def _ingested(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Parse the raw lines; write the typed tables and quarantines of the run.
+
+    The typed tables are read back from the run folder, so every report reads
+    materialized tables instead of re-parsing the raw lines.
+    """
+    parsed_articles = I.parse_article_lines(read_table(spark, data_dir, "article_lines"))
     click_lines = read_table(spark, data_dir, "click_lines").select(*schemas.LINES.fieldNames())
-    clicks = I.good_rows(I.parse_click_lines(click_lines), schemas.CLICK_COLUMNS)
-    work_dir(spark)
-    return articles.checkpoint(eager=True), clicks.checkpoint(eager=True)
+    parsed_clicks = I.parse_click_lines(click_lines)
+    sinks.write_table(I.good_rows(parsed_articles, schemas.ARTICLE_COLUMNS), f"{out}/_articles")
+    sinks.write_table(I.bad_rows(parsed_articles), f"{out}/_article_quarantine")
+    sinks.write_table(I.good_rows(parsed_clicks, schemas.CLICK_COLUMNS), f"{out}/_clicks")
+    sinks.write_table(I.bad_rows(parsed_clicks), f"{out}/_click_quarantine")
+    return spark.read.parquet(f"{out}/_articles"), spark.read.parquet(f"{out}/_clicks")
 
 
-def _write_reports(spark: SparkSession, reports: dict[str, DataFrame], name: str) -> DataFrame:
-    out = new_output_dir(spark, name)
+def _write_reports(spark: SparkSession, reports: dict[str, DataFrame], out: str) -> DataFrame:
     summary = []
     for report, df in reports.items():
         path = f"{out}/{report}"
@@ -49,7 +56,8 @@ def app_report_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     application; the other ten are drill-downs, distinct lists and reach
     reports.
     """
-    articles, clicks = _ingested(spark, data_dir)
+    out = new_output_dir(spark, "app_reports")
+    articles, clicks = _ingested(spark, data_dir, out)
     enriched = E.enrich_clicks_weighted(clicks, articles, site.SITE_HOST).checkpoint(eager=True)
     dayparts = R.views_by_publish_daypart(articles, site.DAYPART_DAY)
     reports = {
@@ -67,13 +75,14 @@ def app_report_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         "monthly_reach": R.monthly_reach(enriched, site.REACH_YEAR),
         "referrer_reach": R.referrer_reach(enriched),
     }
-    return _write_reports(spark, reports, "app_reports")
+    return _write_reports(spark, reports, out)
 
 
 def notebook_traffic_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notebook's four reports: top referrers, repeat sessions, daypart
     shares (hour 0 as Morning) and Facebook referrers."""
-    articles, clicks = _ingested(spark, data_dir)
+    out = new_output_dir(spark, "notebook_reports")
+    articles, clicks = _ingested(spark, data_dir, out)
     enriched = (E.enrich_clicks_weighted(clicks, articles, site.SITE_HOST, midnight="Morning")
                 .checkpoint(eager=True))
     reports = {
@@ -82,4 +91,4 @@ def notebook_traffic_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         "daypart_share": R.daypart_share(enriched),
         "facebook_referrers": R.referrers_like(enriched, site.FACEBOOK_PATTERN),
     }
-    return _write_reports(spark, reports, "notebook_reports")
+    return _write_reports(spark, reports, out)

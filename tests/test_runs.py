@@ -37,6 +37,10 @@ def test_app_report_batch(spark):
         written = spark.read.parquet(summary[name].path)
         assert as_multiset(written.collect()) == as_multiset(df.collect())
         assert summary[name].rows == df.count()
+    run = summary["session_profiles"].path.rsplit("/", 1)[0]
+    lines = spark.read.parquet(f"{folder}/click_lines.parquet").select("file_name", "line_no", "line")
+    quarantined = spark.read.parquet(f"{run}/_click_quarantine").collect()
+    assert as_multiset(quarantined) == as_multiset(I.bad_rows(I.parse_click_lines(lines)).collect())
     parts = [spark.read.parquet(summary[f"views_published_{p}"].path).collect()
              for p in ("morning", "afternoon", "evening", "night")]
     assert [len(p) for p in parts] == [1, 1, 1, 1]
