@@ -131,14 +131,24 @@ def parse_profile_lines(lines: DataFrame) -> DataFrame:
                         reason.isNull().alias("is_good"))
 
 
+def _parsed_once(parsed: DataFrame) -> DataFrame:
+    """The parsed rows behind a one-row-per-row generator.
+
+    A filter on ``is_good`` would otherwise be pushed below the parsing
+    projection with the whole parse copied into its condition, tokenizing
+    every line twice; Catalyst does not push filters through a generator.
+    """
+    return parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
+
+
 def good_rows(parsed: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """The typed rows of good lines."""
-    return parsed.where(F.col("is_good")).select(*columns)
+    return _parsed_once(parsed).where(F.col("is_good")).select(*columns)
 
 
 def bad_rows(parsed: DataFrame) -> DataFrame:
     """The quarantined lines: ``file_name, line_no, line`` and the ``reason``."""
-    return parsed.where(~F.col("is_good")).select(*QUARANTINE_COLUMNS)
+    return _parsed_once(parsed).where(~F.col("is_good")).select(*QUARANTINE_COLUMNS)
 
 
 def fail_on_bad_lines(parsed: DataFrame, what: str, columns: tuple[str, ...]) -> DataFrame:
@@ -150,8 +160,8 @@ def fail_on_bad_lines(parsed: DataFrame, what: str, columns: tuple[str, ...]) ->
     message = F.concat(F.lit(f"bad {what} line "), F.col("file_name"), F.lit(":"),
                        F.col("line_no").cast("string"), F.lit(" ("), F.col("reason"), F.lit("): "),
                        F.col("line"))
-    checked = parsed.where(F.when(F.col("is_good"), F.lit(True))
-                           .otherwise(F.raise_error(message)))
+    checked = _parsed_once(parsed).where(F.when(F.col("is_good"), F.lit(True))
+                                         .otherwise(F.raise_error(message)))
     return checked.select(*columns)
 
 

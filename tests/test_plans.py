@@ -99,3 +99,10 @@ def test_hot_article_join_is_split(spark, skew_settings, scratch, report):
 def test_top_k_per_section_limits_before_shuffle(spark, folder):
     df = jobs.top_articles_per_section(spark, folder)
     assert "WindowGroupLimit" in df._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_lines_are_tokenized_once(spark, folder):
+    from clicklens.sources import ingest as I
+    lines = spark.read.parquet(f"{folder}/click_lines.parquet").select("file_name", "line_no", "line")
+    good = I.good_rows(I.parse_click_lines(lines), I.CLICK_INGEST_COLUMNS)
+    assert good._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
