@@ -11,6 +11,8 @@ per report: its name, the folder it was written to and its number of rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clicklens import schemas
@@ -40,12 +42,23 @@ def _ingested(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame,
     return spark.read.parquet(f"{out}/_articles"), spark.read.parquet(f"{out}/_clicks")
 
 
-def _write_reports(spark: SparkSession, reports: dict[str, DataFrame], out: str) -> DataFrame:
-    summary = []
-    for report, df in reports.items():
+def _write_reports(spark: SparkSession, reports: dict[str, DataFrame], out: str,
+                   parallel: int = 4) -> DataFrame:
+    """Write every report to ``out/<report>``, several Spark jobs at a time.
+
+    The reports are small next to the shared enriched table, so running their
+    jobs side by side keeps the executors busy instead of idling between
+    short jobs.
+    """
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, str, int]:
+        report, df = item
         path = f"{out}/{report}"
         df.write.parquet(path)
-        summary.append((report, path, spark.read.parquet(path).count()))
+        return report, path, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        summary = list(pool.map(write, reports.items()))
     return spark.createDataFrame(summary, "report string, path string, rows long")
 
 
