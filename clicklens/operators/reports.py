@@ -375,3 +375,22 @@ def article_freshness(clicks: DataFrame, window_seconds: int = 86400) -> DataFra
         F.count(F.lit(1)).alias("clicks"),
         F.count_if(F.coalesce(early, F.lit(False))).alias("first_day_clicks"))
     return counted.withColumn("first_day_share", F.col("first_day_clicks") / F.col("clicks"))
+
+
+def session_channel_segments(profiles: DataFrame) -> DataFrame:
+    """Sessions grouped by their dominant channel, a rule-based segmentation.
+
+    The dominant channel of a profile is the one with the most clicks, ties
+    going to the earlier of direct, internal, facebook, external.  The NULL
+    session is not a reader and is left out.  Per dominant channel: sessions,
+    their clicks and the mean clicks per session.
+    """
+    best = F.greatest(*[F.col(name) for name in CHANNELS])
+    dominant = F.lit(None).cast("string")
+    for name in reversed(CHANNELS):
+        dominant = F.when(F.col(name) == best, F.lit(name)).otherwise(dominant)
+    return (profiles.where(F.col("session_id").isNotNull())
+            .groupBy(dominant.alias("dominant_channel"))
+            .agg(F.count(F.lit(1)).alias("sessions"),
+                 F.sum("total_views").cast("long").alias("clicks"))
+            .withColumn("avg_clicks", F.col("clicks") / F.col("sessions")))

@@ -496,3 +496,8 @@ def article_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_touch_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Through which channel new sessions arrive, month by month."""
     return S.first_touch_channel_mix(S.session_first_touch(_weighted(spark, data_dir)))
+
+
+def session_channel_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readers segmented by the channel most of their clicks came through."""
+    return R.session_channel_segments(_profiles(spark, data_dir))
