@@ -257,8 +257,17 @@ def article_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def co_read_article_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Article pairs read together in at least the configured number of sessions."""
-    return S.co_read_article_pairs(_weighted(spark, data_dir), site.CO_READ_MIN_SESSIONS)
+    """Article pairs read together in at least the configured number of sessions.
+
+    Only the distinct (session, article) reads matter, so clicks are reduced
+    to those pairs before the semi join with the article ids, instead of
+    enriching every click.
+    """
+    articles, clicks = _tables(spark, data_dir)
+    reads = (clicks.where(F.col("session_id").isNotNull())
+             .select("session_id", "article_id").distinct()
+             .join(articles.select("article_id"), "article_id", "left_semi"))
+    return S.co_read_article_pairs(reads, site.CO_READ_MIN_SESSIONS)
 
 
 # -- traffic reports ----------------------------------------------------------------------
