@@ -5,10 +5,10 @@
    four min-hashes are compared with the smallest document of that key, and
    verified links form the groups.  Two sets at the threshold miss all 32 keys
    with a chance of 5 in 100 million, and more similar sets with less.
-3. The groups are stored in blocks with the union of their members' tokens.  A
-   document that shares a key with another group can only link into it if its
-   overlap with a block's union is large enough; only such blocks are opened and
-   their members compared one by one.
+3. Where groups share a key, each is stored in blocks with the union of its
+   members' tokens.  A document can only link into another group if they share
+   one of its rarest tokens and its overlap with a block's union is large enough;
+   only such blocks are opened and their members compared one by one.
 
 Hot groups stay cheap: thousands of near copies become one group through links
 to a few documents, and only documents outside it are compared with its blocks.
@@ -54,8 +54,8 @@ def shingles(body: bytes) -> np.ndarray:
 def group_keys(tokens: np.ndarray) -> np.ndarray:
     """Keys that similar sets share: each combines ``HASHES_PER_KEY`` min-hashes."""
     least = np.full(len(_FACTORS), np.iinfo(np.uint64).max, np.uint64)
-    for at in range(0, len(tokens), 1024):
-        np.minimum(least, (tokens[at:at + 1024] * _FACTORS[:, None]).min(axis=1), out=least)
+    for at in range(0, len(tokens), 512):
+        np.minimum(least, (tokens[at:at + 512] * _FACTORS[:, None]).min(axis=1), out=least)
     keys = np.arange(1, KEYS + 1, dtype=np.uint64)
     for column in least.reshape(KEYS, HASHES_PER_KEY).T:
         keys = (keys ^ column) * np.uint64(0xBF58476D1CE4E5B9)
@@ -111,19 +111,47 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").filter(_are_similar("tokens_a", "tokens_b")).select("a", "b")
 
 
-def _links_into_groups(shared: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between documents of different groups that share a key, found through the groups' token unions."""
+def _members(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """``key, doc, group`` for the keys under which documents of several groups meet."""
     member = (shared.select("key", "doc").join(groups, F.col("doc") == F.col("a"), "left")
               .select("key", "doc", F.coalesce("b", "doc").alias("group")))
     mixed = member.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h")).filter("g < h").select("key")
-    member = member.join(mixed, "key")
-    other = member.select("key", F.col("group").alias("other")).distinct()
-    queries = (member.join(other, "key").filter(F.col("other") < F.col("group"))
+    return member.join(mixed, "key")
+
+
+def _rarest_tokens(grouped: DataFrame) -> DataFrame:
+    """``group, doc, token, size, rest``: of each document, the tokens of which a similar one must share at least one.
+
+    ``size`` counts the document's tokens and ``rest`` those from this one on.
+
+    With all tokens in one order, two sets of which 80 percent agree share a
+    token among the first 20 percent of each.  Ordering by the number of groups
+    that hold a token leaves passages common to many documents to the end.
+    """
+    tokens = grouped.select("group", "doc", F.explode("tokens").alias("token"))
+    spread = tokens.select("token", "group").distinct().groupBy("token").agg(F.count("*").alias("groups"))
+    ordered = (tokens.join(spread, "token").groupBy("group", "doc")
+               .agg(F.sort_array(F.collect_list(F.struct("groups", "token"))).alias("t")))
+    first = F.size("t") - F.ceil(F.size("t") * SIMILAR_PERCENT / 100).cast("int") + 1
+    return ordered.select("group", "doc", F.size("t").alias("size"),
+                          F.posexplode(F.slice("t", F.lit(1), first)).alias("at", "t")).select(
+        "group", "doc", "t.token", "size", (F.col("size") - F.col("at")).alias("rest"))
+
+
+def _links_into_groups(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between documents of different groups that share a key, found through the groups' token unions."""
+    here = members.select("doc", "group").distinct()
+    grouped = sets.join(here, "doc").select("group", "doc", "tokens").checkpoint()
+    rare = _rarest_tokens(grouped)
+    others = rare.groupBy("token", F.col("group").alias("other")).agg(
+        F.min("size").alias("other_size"), F.max("rest").alias("other_rest"))
+    # From their first shared token on, both must have enough tokens left for the overlap they need.
+    enough = ((100 + SIMILAR_PERCENT) * F.least("rest", "other_rest")
+              >= SIMILAR_PERCENT * (F.col("size") + F.col("other_size")))
+    queries = (rare.join(others, "token").filter((F.col("other") < F.col("group")) & enough)
                .select(F.col("doc").alias("query"), F.col("other").alias("group")).distinct().checkpoint())
 
-    grouped = (sets.join(groups, F.col("doc") == F.col("a"), "left")
-               .select(F.coalesce("b", "doc").alias("group"), "doc", "tokens")
-               .join(queries.select("group").distinct(), "group"))
+    grouped = grouped.join(queries.select("group").distinct(), "group")
     blocks = grouped.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     placed = (grouped.join(blocks, "group")
               .withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks"))).drop("blocks").checkpoint())
@@ -163,7 +191,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     to_hub = _linked(shared.filter("doc != hub").select(F.col("doc").alias("a"), F.col("hub").alias("b")).distinct(),
                      sets).checkpoint()
     groups = connected(to_hub)
-    links = groups.unionByName(_links_into_groups(shared, groups, sets))
+    links = groups.unionByName(_links_into_groups(_members(shared, groups), sets))
     classes = connected(links)
 
     named = (distinct.select("digest", "doc_id").join(classes, F.col("doc_id") == F.col("a"), "left")

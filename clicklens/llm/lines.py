@@ -1,7 +1,7 @@
 """Remove lines that repeat an earlier line, exactly or with one word changed.
 
-Lines are compared by their words in lower case.  Exact repeats meet on a hash
-of the line.  For the rest, every line emits its deletion neighbourhood: the
+Lines are compared in lower case without outer blanks.  Exact repeats meet on a
+hash of the line.  For the rest, every line emits its deletion neighbourhood: the
 hash of the line and of each version with one word left out.  Lines within one
 word of each other (one replaced, added or missing) share such a version; the
 two lines are then compared word by word and the later one is removed.
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.llm.texts import word_array
-from clicklens.session import work_dir
+from clicklens.session import new_output_dir
 
 # Shorter lines, such as brackets and greetings, recur with good reason.
 MIN_WORDS = 6
@@ -62,24 +62,26 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "d
     """``doc_id, line, kept_doc_id, kept_line, edits``: lines to remove and the earliest line each repeats.
 
     Lines are numbered from 0; earlier means a smaller document id, then line.
-    ``edits`` is 0 for equal lines and 1 for lines one word apart.  A line that
+    ``edits`` is 0 for equal lines and 1 for lines at most one word apart.  A line that
     has an earlier neighbour goes even if that neighbour goes too.  Lines under
     ``min_words`` words, null texts and rows without an id are left alone;
     repeated rows of one document are read as one.
     """
-    work_dir(docs.sparkSession)
     words = F.col("words")
     place = F.struct("doc_id", "line")
-    lines = (_lines(docs, id_col, text_col).select("doc_id", "line", word_array(F.lower("text")).alias("words"))
-             .filter(F.size("words") >= min_words))
-    hashed = lines.select("doc_id", "line", F.xxhash64("words").alias("a"), F.xxhash64(F.lit(1), "words").alias("b"),
-                          _half_keys(words).alias("halves"))
-    first = (hashed.groupBy("a", "b").agg(F.min(F.struct("doc_id", "line", "halves")).alias("kept"), F.count("*").alias("n"))
-             .select("a", "b", "n", "kept.*").checkpoint())
+    plain = F.trim(F.lower("text"), F.lit(" \t\r"))
+    hashed = (_lines(docs, id_col, text_col).select("doc_id", "line", plain.alias("text"))
+              .select("doc_id", "line", "text", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b")))
+    long_enough = (hashed.select("doc_id", "line", "a", "b", word_array(F.col("text")).alias("words"))
+                   .filter(F.size("words") >= min_words).withColumn("halves", _half_keys(words)))
+    folder = new_output_dir(docs.sparkSession, "distinct_lines")
+    (long_enough.groupBy("a", "b").agg(F.min(F.struct("doc_id", "line", "halves")).alias("kept"), F.count("*").alias("n"))
+     .select("a", "b", "n", "kept.*").write.parquet(folder))
+    first = docs.sparkSession.read.parquet(folder)
 
     repeats = first.filter(F.col("n") > 1).select(
         "a", "b", F.col("doc_id").alias("kept_doc_id"), F.col("line").alias("kept_line"))
-    exact = (hashed.drop("halves").join(repeats, ["a", "b"])
+    exact = (hashed.drop("text").join(repeats, ["a", "b"])
              .filter(place != F.struct("kept_doc_id", "kept_line"))
              .select("doc_id", "line", "kept_doc_id", "kept_line", F.lit(0).alias("edits")))
 
@@ -101,7 +103,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "d
     earliest = lambda kind: F.min(F.when(F.col("kind") == kind, F.struct("doc_id", "line", "cut"))).alias(kind)
     groups = (keys.groupBy("key").agg(F.count("*").alias("n"), earliest("w"), earliest("d"), earliest("s"))
               .filter(F.col("n") > 1).drop("n"))
-    mate = F.when(F.col("kind") == "w", F.col("d")).when(F.col("kind") == "d", F.col("w")).otherwise(F.col("s"))
+    mate = F.when(F.col("kind") == "w", F.least("w", "d")).when(F.col("kind") == "d", F.col("w")).otherwise(F.col("s"))
     pairs = (keys.join(groups, "key").select("doc_id", "line", "cut", mate.alias("mate"))
              .filter(F.struct("mate.doc_id", "mate.line") < place)
              .select("doc_id", "line", "cut", F.col("mate.doc_id").alias("kept_doc_id"),

@@ -21,6 +21,8 @@ from clicklens.session import work_dir
 WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
 KEY_RANGES = 1 << 16
+# Up to this many sources, their budgets are sent to every task.
+MAX_SHARED_SOURCES = 100_000
 SYMBOLS = "#*$%&|<>"
 
 
@@ -78,7 +80,6 @@ def mix_sources(docs: DataFrame, seed: int = 17, weights: tuple[int, ...] = WEIG
     targets = source_targets(sized, weights, max_epochs)
     ranged = sized.withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * KEY_RANGES))
 
-    # Sources are few rows; Spark broadcasts them once it has measured that.
     quota = targets.withColumn(
         "epochs", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     ).withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
@@ -92,7 +93,9 @@ def mix_sources(docs: DataFrame, seed: int = 17, weights: tuple[int, ...] = WEIG
     plan = (quota.join(last, same_source(quota, last), "left")
             .select(quota["source"].alias("_source"), "source_size", "target", "epochs", "rest",
                     F.coalesce("last_range", F.when(F.col("rest") > 0, KEY_RANGES).otherwise(-1)).alias("last_range"),
-                    F.coalesce("before", F.lit(0)).alias("before")))
+                    F.coalesce("before", F.lit(0)).alias("before")).checkpoint())
+    if plan.count() <= MAX_SHARED_SOURCES:  # else a plain join, which sends each source's rows together
+        plan = F.broadcast(plan)
     joined = ranged.join(plan, F.col("source").eqNullSafe(F.col("_source")))
     whole = joined.filter(F.col("range") != F.col("last_range")).withColumn(
         "extra", (F.col("range") < F.col("last_range")).cast("long"))
