@@ -79,19 +79,21 @@ class StemAutomaton:
         return after, (ends[0][1], ends[0][0]) if ends else None
 
     def match(self, word: str) -> tuple[str, int] | None:
-        """``(stem, edits)`` of the first stem the word reaches, or None."""
-        states = self.start
+        """``(stem, edits)`` of the first stem the word begins with, else of the first within an edit, or None."""
+        states, near = self.start, None
         for c in word:
             known = self.steps.setdefault(states, {})
             key = c if c in self.alphabet else ""
             if key not in known:
                 known[key] = self._after(states, c)
             states, hit = known[key]
-            if hit:
+            if hit and not hit[1]:
                 return hit
-            if not states:
-                return None
-        return None
+            near = near or hit
+            # Go on only while the word may still begin with a stem as it is written.
+            if not states or near and all(edits for _, edits in states):
+                break
+        return near
 
 
 def _is_quoted(words: list[bytes], i: int) -> bool:

@@ -146,6 +146,8 @@ def read_frames(content: bytes) -> Iterator[bytes]:
     reader = zstandard.ZstdDecompressor(dict_data=learned)
     while at < len(data):
         end = _frame_end(data, at)
+        if end > len(data):
+            raise ValueError("archive ends within a frame")
         yield reader.decompressobj().decompress(data[at:end])
         at = end
 
