@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86400
 SECONDS_PER_HOUR = 3600
 
+# Days since 1970-01-01 of 0001-01-01 and 9999-12-31.
+FIRST_DAY, LAST_DAY = -719162, 2932896
+
 # Parts of the day, in the order reports list them.
 DAYPARTS = ("Morning", "AfterNoon", "Evening", "Night")
 
@@ -23,12 +26,11 @@ def _col(c: Column | str) -> Column:
 def floor_div(value: Column | str, divisor: int) -> Column:
     """Integer division rounding toward minus infinity (-1 div 3600 is -1).
 
-    ``value - pmod(value, divisor)`` is an exact multiple of the divisor, so
-    the division is exact and the cast loses nothing.
+    Integer arithmetic only, so no value overflows or loses digits.
     """
-    v = _col(value)
-    d = F.lit(divisor)
-    return ((v - F.pmod(v, d)) / d).cast("long")
+    v = _col(value).cast("long")
+    d = F.lit(divisor).cast("long")
+    return F.call_function("div", v, d) - F.when(v % d < 0, 1).otherwise(0)
 
 
 def epoch_day_floor(ts: Column | str) -> Column:
@@ -37,8 +39,9 @@ def epoch_day_floor(ts: Column | str) -> Column:
 
 
 def utc_date(ts: Column | str) -> Column:
-    """UTC calendar date of epoch seconds, as a ``DateType`` column."""
-    return F.date_from_unix_date(epoch_day_floor(ts).cast("int"))
+    """UTC calendar date of epoch seconds; NULL outside the years 1 to 9999."""
+    day = epoch_day_floor(ts)
+    return F.date_from_unix_date(F.when(day.between(FIRST_DAY, LAST_DAY), day).cast("int"))
 
 
 def utc_hour(ts: Column | str) -> Column:

@@ -77,32 +77,20 @@ def referrer_reach(enriched: DataFrame) -> DataFrame:
                  F.count_distinct("session_id").alias("sessions")))
 
 
-def referrer_reach_approx(enriched: DataFrame, rsd: float = 0.01,
-                          max_sketched: int = 1000) -> DataFrame:
-    """Per referrer: exact clicks and estimates of the distinct articles and sessions.
-
-    Referrers are long-tailed: search URLs make nearly every hundredth click a
-    referrer of its own.  A HyperLogLog++ sketch is a fixed buffer of several
-    kilobytes per group and task, far larger than a one-click group, so only
-    the ``max_sketched`` busiest referrers (a bounded list, broadcast) are
-    sketched; all other referrers are counted exactly, which costs one
-    shuffled pair per row.  Both estimates stay within the sketch error.
+def _estimated(column: str) -> Column:
+    """Distinct values of a column by a sketch with an error under one percent.
+
+    The sketch grows with what it holds, so one-click groups stay small.
     """
-    w = weight_of(enriched)
-    busiest = (enriched.groupBy("referrer").agg(F.sum(w).alias("_n"))
-               .orderBy(F.desc("_n"), F.asc_nulls_first("referrer")).limit(max_sketched)
-               .select(F.col("referrer").alias("_ref")))
-    hot = F.broadcast(busiest)
-    on = enriched["referrer"].eqNullSafe(hot["_ref"])
-    sketched = (enriched.join(hot, on, "left_semi").groupBy("referrer")
-                .agg(_count(enriched).alias("clicks"),
-                     F.approx_count_distinct("article_id", rsd).alias("articles_approx"),
-                     F.approx_count_distinct("session_id", rsd).alias("sessions_approx")))
-    exact = (enriched.join(hot, on, "left_anti").groupBy("referrer")
-             .agg(_count(enriched).alias("clicks"),
-                  F.count_distinct("article_id").alias("articles_approx"),
-                  F.count_distinct("session_id").alias("sessions_approx")))
-    return sketched.unionByName(exact)
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), F.lit(14)))
+
+
+def referrer_reach_approx(enriched: DataFrame) -> DataFrame:
+    """Per referrer: exact clicks and estimates of the distinct articles and sessions."""
+    return (enriched.groupBy("referrer")
+            .agg(_count(enriched).alias("clicks"),
+                 F.coalesce(_estimated("article_id"), F.lit(0)).alias("articles_approx"),
+                 F.coalesce(_estimated("session_id"), F.lit(0)).alias("sessions_approx")))
 
 
 def daily_traffic(enriched: DataFrame) -> DataFrame:
@@ -114,12 +102,12 @@ def daily_traffic(enriched: DataFrame) -> DataFrame:
                  F.count_distinct("article_id").alias("articles")))
 
 
-def daily_sessions_approx(enriched: DataFrame, rsd: float = 0.01) -> DataFrame:
+def daily_sessions_approx(enriched: DataFrame) -> DataFrame:
     """Per UTC click date: exact clicks and an estimate of distinct sessions."""
     return (enriched.where(F.col("clicked_at").isNotNull())
             .groupBy(utc_date("clicked_at").alias("click_date"))
             .agg(_count(enriched).alias("clicks"),
-                 F.approx_count_distinct("session_id", rsd).alias("sessions_approx")))
+                 F.coalesce(_estimated("session_id"), F.lit(0)).alias("sessions_approx")))
 
 
 # -- parts of day and channels ----------------------------------------------

@@ -44,7 +44,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     raw = (spark.read.text(path, wholetext=True)
            .select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
-                   F.regexp_replace("value", r"\n$", "").alias("value")))
+                   F.regexp_replace("value", r"\n\z", "").alias("value")))
     return (raw.select("file_name", F.posexplode(F.split("value", "\n")).alias("pos", "line"))
             .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
 

@@ -47,11 +47,9 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(data_dir, name)
-    try:
-        is_folder = bool(spark.read.format("binaryFile").load(f"{path}/*").limit(1).count())
-    except Exception:
-        is_folder = False
-    if is_folder:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    status = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(location)
+    if status.isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
@@ -153,19 +151,13 @@ def session_profile_updates(clicks: DataFrame, articles: DataFrame, site: str) -
     return R.session_profiles(E.enrich_clicks_weighted(clicks, articles, site))
 
 
-def hourly_channel_updates(clicks: DataFrame, articles: DataFrame, site: str,
-                           lateness: str | None = None) -> DataFrame:
+def hourly_channel_updates(clicks: DataFrame, articles: DataFrame, site: str) -> DataFrame:
     """Running click counts per UTC hour window and channel of a click stream.
 
-    By default no click is dropped for lateness and the state keeps every
-    hour.  With ``lateness`` (for example ``"30 days"``) a watermark on the
-    click time lets Spark drop the state of hours older than that and ignore
-    clicks arriving later still: bounded state for an inexact tail.
+    No click is dropped for arriving late, so the state keeps every hour.
     """
     enriched = E.enrich_clicks_weighted(clicks, articles, site).where(F.col("clicked_at").isNotNull())
     enriched = enriched.withColumn("_click_ts", F.timestamp_seconds("clicked_at"))
-    if lateness:
-        enriched = enriched.withWatermark("_click_ts", lateness)
     counted = (enriched.groupBy(F.window("_click_ts", "1 hour").alias("w"),
                                 channel_from_flags().alias("channel"))
                .agg(F.sum("weight").cast("long").alias("clicks")))

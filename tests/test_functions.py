@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from clicklens.functions import (
     CHANNELS, channel, daypart, floor_div, is_blank, parse_decimal, parse_int, tokens, utc_date,
     utc_hour)
+from clicklens.functions import calendar
 from clicklens.functions.channel import channel_code
 
 
@@ -87,3 +88,13 @@ def test_parse_int(spark, text, bits, expected):
     ("1d", None), ("NaN", None), ("2024-01-05T10:00:00", None)])
 def test_parse_decimal(spark, text, expected):
     assert one(spark, parse_decimal(F.col("s")), text, "s string") == expected
+
+
+def test_extreme_epochs_do_not_fail(spark):
+    least, greatest = -(1 << 63), (1 << 63) - 1
+    rows = spark.createDataFrame([(v,) for v in (least, greatest, -1, 0, 86399)], "t long").select(
+        "t", calendar.floor_div("t", 3600).alias("hours"), calendar.utc_date("t").cast("string").alias("day"),
+        calendar.utc_hour("t").alias("hour")).collect()
+    assert [r.hours for r in rows] == [r.t // 3600 for r in rows]
+    assert [r.day for r in rows] == [None, None, "1969-12-31", "1970-01-01", "1970-01-01"]
+    assert all(0 <= r.hour < 24 for r in rows)

@@ -99,14 +99,14 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     assert again == expected == as_multiset([("a", 3, 1, 2, 0, 0), (None, 2, 0, 2, 0, 0)])
 
 
-def test_hourly_counts_with_a_watermark(spark, scratch):
+def test_hourly_counts_of_a_stream(spark, scratch):
     folder = os.path.join(data_root(), "sf0.001")
     articles = spark.read.parquet(f"{folder}/article_reads.parquet")
     clicks = spark.read.parquet(f"{folder}/click_log.parquet").select(*schemas.CLICK_COLUMNS)
     landing = os.path.join(scratch, "landing")
     land_parts(clicks, landing, 2)
     stream = spark.readStream.schema(schemas.CLICKS).parquet(landing)
-    updates = SC.hourly_channel_updates(stream, articles, SITE, lateness="3650 days")
+    updates = SC.hourly_channel_updates(stream, articles, SITE)
     SC.start_upsert_sink(updates, scratch + "/t", scratch + "/cp").awaitTermination()
     got = SC.current_rows(spark, scratch + "/t", ("hour_start", "channel"), ("clicks",))
     batch = R.hourly_channel_traffic(E.enrich_clicks(clicks, articles, SITE))
@@ -125,3 +125,16 @@ def test_table_stream_reads_a_folder_table(spark, scratch):
                  .option("checkpointLocation", out + "/cp").trigger(availableNow=True).start())
         query.awaitTermination()
         assert as_multiset(spark.read.parquet(out + "/t").collect()) == as_multiset(clicks.collect())
+
+
+def test_table_stream_opened_on_an_empty_folder_reads_later_files(spark, scratch):
+    data = os.path.join(scratch, "data")
+    table = os.path.join(data, "click_log.parquet")
+    os.makedirs(table)
+    stream = SC.read_table_stream(spark, data, "click_log", schemas.CLICKS)
+    clicks = spark.read.parquet(os.path.join(data_root(), "sf0.001", "click_log.parquet")).select(*schemas.CLICK_COLUMNS)
+    clicks.limit(20).write.mode("append").parquet(table)
+    query = (stream.writeStream.format("parquet").option("path", scratch + "/t")
+             .option("checkpointLocation", scratch + "/cp").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.read.parquet(scratch + "/t").count() == 20
