@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from clicklens.llm.texts import id_and_text, per_label_sample, texts_of
 
-BITS = 17
+BITS = 16
 LENGTHS = (1, 2, 3, 4)
 PER_LANGUAGE = 400
 LANDMARKS = 256
@@ -72,20 +72,26 @@ def labelled_presence(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     return sorted((r.label, bytes(r.flags)) for r in rows)
 
 
+def _unpacked(sample: list[tuple[str, bytes]]) -> np.ndarray:
+    """Presence rows of packed texts, scaled to length 1."""
+    rows = np.stack([np.unpackbits(np.frombuffer(flags, np.uint8)) for _, flags in sample]).astype(np.float32)
+    rows /= np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
+    return rows
+
+
 def fit(sample: list[tuple[str, bytes]]) -> tuple[list[str], np.ndarray]:
     """Languages and the matrix that turns n-gram presence into one score per language."""
     languages = sorted({label for label, _ in sample})
     if not languages:
         return [], np.zeros((1 << BITS, 0), np.float32)
-    x = np.stack([np.unpackbits(np.frombuffer(flags, np.uint8)) for _, flags in sample]).astype(np.float32)
-    x /= np.sqrt(np.maximum(x.sum(axis=1, keepdims=True), 1))
+    chosen = np.random.default_rng(7).permutation(len(sample))[:LANDMARKS]
+    landmarks = _unpacked([sample[i] for i in chosen])
+    # Batches keep the driver's memory at the landmarks, however many texts the sample has.
+    to_landmarks = np.concatenate([_unpacked(sample[i:i + BATCH]) @ landmarks.T for i in range(0, len(sample), BATCH)])
     y = np.array([[label == c for c in languages] for label, _ in sample], np.float32)
-    chosen = np.random.default_rng(7).permutation(len(x))[:LANDMARKS]
-    landmarks = x[chosen]
-    to_landmarks = x @ landmarks.T
-    left = to_landmarks.T @ to_landmarks + RIDGE * to_landmarks[chosen] * len(x) / len(chosen)
+    left = to_landmarks.T @ to_landmarks + RIDGE * to_landmarks[chosen] * len(sample) / len(chosen)
     weights = np.linalg.lstsq(left.astype(np.float64), (to_landmarks.T @ y).astype(np.float64), rcond=1e-8)[0]
-    return languages, (landmarks.T @ weights).astype(np.float32)
+    return languages, landmarks.T @ weights.astype(np.float32)
 
 
 def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], id_col: str = "doc_id",
