@@ -91,7 +91,10 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "d
     near = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(wanted, "doc_id")
             .select("doc_id", "wanted", F.posexplode(F.split("text", "\n")).alias("line", "text"))
             .filter(F.array_contains("wanted", F.col("line")))
-            .select("doc_id", "line", word_array(F.lower("text")).alias("words")).distinct().checkpoint())
+            .select("doc_id", "line", F.lower("text").alias("text")).distinct())
+    folder = new_output_dir(docs.sparkSession, "similar_lines")
+    near.write.parquet(folder)
+    near = docs.sparkSession.read.parquet(folder).select("doc_id", "line", word_array(F.col("text")).alias("words"))
     # A mark before the first and after the last word gives every word two neighbours.
     edge = F.array(F.lit(0).cast("long"))
     keyed = (near.select("doc_id", "line", F.concat(edge, F.transform(words, lambda w: F.xxhash64(w)), edge).alias("h"))
