@@ -1,9 +1,10 @@
 """Run one job over a data folder and write its result.
 
-    python -m clicklens JOB DATA_DIR OUT_DIR [--format parquet|csv|json]
+    python -m clicklens JOB DATA_DIR OUT_DIR [--format parquet|csv|json] [--target DIR]
 
 JOB is the name of any job in ``clicklens.plans.jobs``, ``clicklens.plans.streams``
 or ``clicklens.plans.batch`` (``python -m clicklens --list`` prints them).
+Streaming jobs and the article merge continue the table in the --target folder.
 The session is built with the recommended settings; set
 ``spark.checkpoint.dir`` to shared storage when running on a cluster.
 """
@@ -23,7 +24,7 @@ def available_jobs() -> dict:
     for module in (jobs, streams, batch):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
-                if list(inspect.signature(fn).parameters) == ["spark", "data_dir"]:
+                if list(inspect.signature(fn).parameters) in (["spark", "data_dir"], ["spark", "data_dir", "target"]):
                     found[name] = fn
     return found
 
@@ -34,6 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("out_dir", nargs="?")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    parser.add_argument("--target", help="folder with the table and progress of earlier runs")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     registry = available_jobs()
@@ -44,9 +46,13 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("JOB, DATA_DIR and OUT_DIR are required")
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; see --list")
+    job = registry[args.job]
+    if args.target and "target" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} keeps no table between runs; leave out --target")
     from clicklens.session import build_session
     spark = build_session(f"clicklens-{args.job}")
-    registry[args.job](spark, args.data_dir).write.format(args.format).save(args.out_dir)
+    more = {"target": args.target} if args.target else {}
+    job(spark, args.data_dir, **more).write.format(args.format).save(args.out_dir)
     return 0
 
 

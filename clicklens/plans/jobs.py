@@ -147,15 +147,16 @@ def ingest_profile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(spark, parsed, I.PROFILE_INGEST_COLUMNS, "profile_rows")
 
 
-def merge_article_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_article_exports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Upsert the parsed export records into an article table keyed by id.
 
     Merging the same records again, or file by file in file-name order, gives
-    the same table (see ``sinks.upsert_latest``).
+    the same table (see ``sinks.upsert_latest``).  ``target`` is the table's
+    folder, a new one by default.
     """
     parsed = I.parse_article_lines(read_table(spark, data_dir, "article_lines"))
     records = I.good_rows(parsed, schemas.ARTICLE_COLUMNS + ("file_name", "line_no"))
-    table = new_output_dir(spark, "article_table")
+    table = target or new_output_dir(spark, "article_table")
     return sinks.upsert_latest(spark, records, table, "article_id", ("file_name", "line_no"))
 
 

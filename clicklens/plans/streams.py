@@ -1,9 +1,10 @@
 """Streaming jobs run to completion over the tables of a data folder.
 
 Each job reads ``click_log`` (or ``click_lines``) of the folder as a stream
-with an available-now trigger, writes its sink with a checkpoint in the shared
-working folder, and returns the table it maintains.  Run again with the same
-checkpoint and sink, a job picks up only what arrived since.
+with an available-now trigger and returns the table it maintains.  ``target``
+is the folder that holds the table and the job's progress: run again with the
+same target, a job picks up only what arrived since.  By default each run
+starts anew in the shared working folder.
 """
 
 from __future__ import annotations
@@ -17,18 +18,18 @@ from clicklens.sources.tables import read_articles
 from clicklens.streaming import clicks as SC
 
 
-def stream_enrich_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_enrich_clicks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Enrich the click log as a stream, appending to the enriched click table."""
-    out = new_output_dir(spark, "stream_enriched")
+    out = target or new_output_dir(spark, "stream_enriched")
     clicks = SC.read_table_stream(spark, data_dir, "click_log", schemas.CLICKS)
     enriched = SC.enrich_click_stream(clicks, read_articles(spark, data_dir), site.SITE_HOST)
     SC.start_enriched_sink(enriched, f"{out}/table", f"{out}/checkpoint").awaitTermination()
     return SC.read_enriched_table(spark, f"{out}/table")
 
 
-def stream_ingest_click_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_click_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Ingest click log lines as a stream: typed rows and quarantined lines."""
-    out = new_output_dir(spark, "stream_click_ingest")
+    out = target or new_output_dir(spark, "stream_click_ingest")
     lines = SC.read_table_stream(spark, data_dir, "click_lines", schemas.CLICK_LINES)
     for query in SC.start_click_ingest(lines, f"{out}/table", f"{out}/quarantine",
                                        f"{out}/checkpoint"):
@@ -36,19 +37,21 @@ def stream_ingest_click_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/table").select(*("file_name", "line_no") + schemas.CLICK_COLUMNS)
 
 
-def stream_session_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_session_profiles(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep session profiles up to date as clicks stream in."""
-    out = new_output_dir(spark, "stream_profiles")
+    out = target or new_output_dir(spark, "stream_profiles")
     clicks = SC.read_table_stream(spark, data_dir, "click_log", schemas.CLICKS)
-    updates = SC.session_profile_updates(clicks, read_articles(spark, data_dir), site.SITE_HOST)
-    SC.start_upsert_sink(updates, f"{out}/table", f"{out}/checkpoint").awaitTermination()
-    return SC.current_rows(spark, f"{out}/table", ("session_id",), SC.PROFILE_VALUES)
+    articles = read_articles(spark, data_dir)
+    SC.start_totals(clicks, lambda batch: SC.batch_profiles(batch, articles, site.SITE_HOST),
+                    f"{out}/table", f"{out}/checkpoint").awaitTermination()
+    return SC.total_rows(spark, f"{out}/table", ("session_id",), SC.PROFILE_VALUES)
 
 
-def stream_hourly_channel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_channel_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep click counts per UTC hour and channel as clicks stream in, late clicks included."""
-    out = new_output_dir(spark, "stream_hourly")
+    out = target or new_output_dir(spark, "stream_hourly")
     clicks = SC.read_table_stream(spark, data_dir, "click_log", schemas.CLICKS)
-    updates = SC.hourly_channel_updates(clicks, read_articles(spark, data_dir), site.SITE_HOST)
-    SC.start_upsert_sink(updates, f"{out}/table", f"{out}/checkpoint").awaitTermination()
-    return SC.current_rows(spark, f"{out}/table", ("hour_start", "channel"), ("clicks",))
+    articles = read_articles(spark, data_dir)
+    SC.start_totals(clicks, lambda batch: SC.batch_hourly_channels(batch, articles, site.SITE_HOST),
+                    f"{out}/table", f"{out}/checkpoint").awaitTermination()
+    return SC.total_rows(spark, f"{out}/table", ("hour_start", "channel"), ("clicks",))

@@ -20,9 +20,7 @@ from pyspark.sql import SparkSession
 #
 # Partition sizing: the initial shuffle partition count is set high and AQE
 # coalesces it to partitions of about ``advisoryPartitionSizeInBytes`` from the
-# measured map output, so the same settings fit 1 GB and 100 TB.  Streaming
-# aggregations keep unbounded state (sessions, hours), so the RocksDB state
-# store keeps it on local disk rather than in executor memory.  When every
+# measured map output, so the same settings fit 1 GB and 100 TB.  When every
 # partition of a join's smaller side is measured under 64 MB, AQE replaces the
 # sort-merge join by a shuffled hash join, so the click side is not sorted.
 RECOMMENDED_CONF = {
@@ -34,8 +32,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.ansi.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

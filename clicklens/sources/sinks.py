@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
-
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
@@ -32,23 +33,34 @@ COMMITS = "_commits"
 VERSION = "version"
 
 
-def committed_version(spark: SparkSession, table_path: str) -> int | None:
-    """Greatest committed version of a versioned table, None when it has none."""
+def _committed(spark: SparkSession, table_path: str, version: int | None = None) -> tuple[int, str] | None:
+    """Number and folder of a committed version, the greatest by default; None when there is none."""
     try:
-        row = spark.read.option("recursiveFileLookup", "true").text(f"{table_path}/{COMMITS}").agg(
-            F.max(F.col("value").cast("int")).alias("v")).first()
-    except AnalysisException:
+        commits = spark.read.option("recursiveFileLookup", "true").text(f"{table_path}/{COMMITS}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return None if row is None or row["v"] is None else int(row["v"])
+    parts = F.split("value", " ")
+    commits = commits.select(parts[0].cast("int").alias("version"), parts[1].alias("folder"))
+    if version is not None:
+        commits = commits.where(F.col("version") == version)
+    last = commits.agg(F.max(F.struct("version", "folder")).alias("last")).first()["last"]
+    return None if last is None else (last["version"], last["folder"])
+
+
+def committed_version(spark: SparkSession, table_path: str) -> int | None:
+    """Greatest committed version of a versioned table, None when it has none."""
+    last = _committed(spark, table_path)
+    return last and last[0]
 
 
 def read_versioned(spark: SparkSession, table_path: str, version: int | None = None) -> DataFrame:
     """One version of a versioned table (the latest committed one by default)."""
-    if version is None:
-        version = committed_version(spark, table_path)
-    if version is None:
+    found = _committed(spark, table_path, version)
+    if found is None:
         raise FileNotFoundError(f"no committed version in {table_path}")
-    return spark.read.parquet(f"{table_path}/{VERSION}={version}")
+    return spark.read.parquet(f"{table_path}/{found[1]}")
 
 
 def upsert_latest(spark: SparkSession, updates: DataFrame, table_path: str,
@@ -60,21 +72,22 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, table_path: str,
     the same updates again gives the same rows, and merging in batches in
     ``order_by`` order gives the same rows as merging all at once.
 
-    Every merge writes a new folder ``version=<n>`` and then records ``n`` in
-    ``_commits``; readers take the greatest committed version.  Nothing is
-    overwritten or deleted, so a failed merge leaves the previous version in
-    place and the new version never reads the files it replaces.
+    Every merge writes a new folder ``version=<n>-<unique>`` and then records
+    it in ``_commits``; readers take the greatest committed version.  Nothing
+    is overwritten or deleted, so a merge that fails at any point leaves the
+    previous version in place and does not stand in the way of the next merge.
     """
-    current = committed_version(spark, table_path)
+    current = _committed(spark, table_path)
     combined = updates
     if current is not None:
-        combined = read_versioned(spark, table_path, current).select(*updates.columns).unionByName(updates)
+        combined = spark.read.parquet(f"{table_path}/{current[1]}").select(*updates.columns).unionByName(updates)
     cols = combined.columns
     merged = (combined.groupBy(key)
               .agg(F.max_by(F.struct(*cols), F.struct(*order_by)).alias("_r"))
               .select("_r.*"))
-    version = 1 if current is None else current + 1
-    merged.write.parquet(f"{table_path}/{VERSION}={version}")
-    spark.createDataFrame([(str(version),)], "value string").coalesce(1) \
-        .write.text(f"{table_path}/{COMMITS}/{version}")
-    return read_versioned(spark, table_path, version)
+    version = 1 if current is None else current[0] + 1
+    folder = f"{VERSION}={version}-{uuid.uuid4().hex[:12]}"
+    merged.write.parquet(f"{table_path}/{folder}")
+    spark.createDataFrame([(f"{version} {folder}",)], "value string").coalesce(1) \
+        .write.text(f"{table_path}/{COMMITS}/{folder}")
+    return spark.read.parquet(f"{table_path}/{folder}")

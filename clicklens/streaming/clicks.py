@@ -6,22 +6,20 @@ losing or repeating a click:
 
 * appends go to the Parquet file sink, whose commit log makes each micro-batch
   visible exactly once (files of a failed attempt stay unlisted);
-* running aggregations run in ``update`` mode; each micro-batch's updated
-  groups are appended by ``foreachBatch`` under ``batch_id=<id>``.  A batch
-  replayed after a failure recomputes the same values from the same state and
-  offsets, so a second copy changes nothing: the current value of a group is
-  its row in the greatest ``batch_id`` (``current_rows``).
-
-Nothing is overwritten or deleted by these sinks.
-
-Aggregations have no watermark on purpose: a click that arrives months late
-still updates its hour or session.  The state then grows with the number of
-groups (sessions, hours x channels); use the RocksDB state store on a
-cluster (``spark.sql.streaming.stateStore.providerClass``).
+* running totals aggregate every micro-batch by itself and append the result
+  under ``batch_id=<id>``; the current value of a group is the sum over the
+  batches (``total_rows``).  A batch replayed after a failure writes the same
+  rows again, and they count once.
+
+Nothing is overwritten or deleted by these sinks.  Totals need no state store
+and no watermark: a click that arrives months late still counts in its hour or
+session, and each batch is planned adaptively, so a hot article is split.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -117,45 +115,36 @@ def start_click_ingest(lines: DataFrame, table: str, quarantine: str, checkpoint
 
 # -- running aggregations ---------------------------------------------------------------
 
-def batch_appender(table: str):
-    """The ``foreachBatch`` writer: append a batch's rows under ``batch_id=<id>``."""
+def batch_totals(summarize: Callable[[DataFrame], DataFrame], table: str) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` writer: append a batch's summary under ``batch_id=<id>``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn(BATCH_ID, F.lit(batch_id)).write.mode("append")
+        (summarize(batch).withColumn(BATCH_ID, F.lit(batch_id)).write.mode("append")
          .partitionBy(BATCH_ID).parquet(table))
 
     return write_batch
 
 
-def start_upsert_sink(updates: DataFrame, table: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
-    """Append the updated groups of each micro-batch to ``table/batch_id=<id>``."""
-    writer = updates.writeStream.outputMode("update").foreachBatch(batch_appender(table))
-    return _start(writer, checkpoint, available_now)
-
+def start_totals(clicks: DataFrame, summarize: Callable[[DataFrame], DataFrame], table: str, checkpoint: str,
+                 available_now: bool = True) -> StreamingQuery:
+    """Append the summary of each micro-batch of a click stream to ``table``."""
+    return _start(clicks.writeStream.foreachBatch(batch_totals(summarize, table)), checkpoint, available_now)
 
-def current_rows(spark: SparkSession, table: str, keys: tuple[str, ...],
-                 values: tuple[str, ...]) -> DataFrame:
-    """The latest row of every group written by ``start_upsert_sink``.
 
-    ``max_by`` is a partial aggregate: no group is gathered in one task.
-    """
-    rows = spark.read.parquet(table)
-    latest = (rows.groupBy(*keys)
-              .agg(F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("_v")))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+def total_rows(spark: SparkSession, table: str, keys: tuple[str, ...], values: tuple[str, ...]) -> DataFrame:
+    """The totals of every group over all batches written by ``start_totals``."""
+    once = (spark.read.parquet(table).groupBy(BATCH_ID, *keys)
+            .agg(F.max(F.struct(*values)).alias("_v")).select(*keys, "_v.*"))
+    return once.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
 
 
-def session_profile_updates(clicks: DataFrame, articles: DataFrame, site: str) -> DataFrame:
-    """Running session profiles of a click stream."""
+def batch_profiles(clicks: DataFrame, articles: DataFrame, site: str) -> DataFrame:
+    """Session profiles of a batch of clicks."""
     return R.session_profiles(E.enrich_clicks_weighted(clicks, articles, site))
 
 
-def hourly_channel_updates(clicks: DataFrame, articles: DataFrame, site: str) -> DataFrame:
-    """Running click counts per UTC hour window and channel of a click stream.
-
-    No click is dropped for arriving late, so the state keeps every hour.
-    """
+def batch_hourly_channels(clicks: DataFrame, articles: DataFrame, site: str) -> DataFrame:
+    """Click counts per UTC hour and channel of a batch of clicks."""
     enriched = E.enrich_clicks_weighted(clicks, articles, site).where(F.col("clicked_at").isNotNull())
     enriched = enriched.withColumn("_click_ts", F.timestamp_seconds("clicked_at"))
     counted = (enriched.groupBy(F.window("_click_ts", "1 hour").alias("w"),

@@ -74,7 +74,8 @@ def collected_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("report", ["session_profiles", "click_detail", "orphan_clicks"])
+@pytest.mark.parametrize("report", ["session_profiles", "click_detail", "orphan_clicks",
+                                    "session_stats", "article_transitions"])
 def test_hot_article_join_is_split(spark, skew_settings, scratch, report):
     """The hot article's join partition is split by adaptive execution.
 
@@ -84,6 +85,7 @@ def test_hot_article_join_is_split(spark, skew_settings, scratch, report):
     from clicklens.operators import enrich as E
     from clicklens.operators import quality as Q
     from clicklens.operators import reports as R
+    from clicklens.operators import sessions as S
     folder = os.path.join(data_root(), "sf0.01")
     articles = spark.read.parquet(f"{folder}/article_reads.parquet")
     spark.read.parquet(f"{folder}/click_log.parquet").repartition(8).write.parquet(f"{scratch}/clicks")
@@ -92,8 +94,13 @@ def test_hot_article_join_is_split(spark, skew_settings, scratch, report):
               E.enrich_clicks_weighted(clicks, articles, "www.nordavis.example")),
           "click_detail": lambda: E.click_detail(articles, clicks),
           "orphan_clicks": lambda: Q.orphan_clicks(clicks, articles),
+          "session_stats": lambda: S.session_stats(
+              E.enrich_clicks_weighted(clicks, articles, "www.nordavis.example")),
+          "article_transitions": lambda: S.article_transitions(
+              E.enrich_clicks_weighted(clicks, articles, "www.nordavis.example")),
           }[report]()
-    assert "SortMergeJoin(skew=true)" in collected_plan(df)
+    final = collected_plan(df).split("== Initial Plan ==")[0]
+    assert "SortMergeJoin(skew=true)" in final and "SortMergeJoin [" not in final
 
 
 def test_top_k_per_section_limits_before_shuffle(spark, folder):

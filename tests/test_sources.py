@@ -28,3 +28,15 @@ def test_bracketed_line_writes_null(spark, scratch):
     out = os.path.join(scratch, "rows")
     sinks.write_bracketed_rows(df, ("a", "b"), out)
     assert [r.value for r in spark.read.text(out).collect()] == ["[1,null]"]
+
+
+def test_merge_after_one_that_died(spark, scratch):
+    table = os.path.join(scratch, "table")
+    rows = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 1, "c")], "id int, at int, name string")
+    merge = lambda: sorted(map(tuple, sinks.upsert_latest(spark, rows, table, "id", ("at",)).collect()))
+    expected = merge()
+    # A merge that wrote its rows but did not live to commit them.
+    rows.limit(1).write.parquet(f"{table}/version=2-0")
+    assert sinks.committed_version(spark, table) == 1
+    assert merge() == expected == [(1, 2, "b"), (2, 1, "c")]
+    assert sinks.committed_version(spark, table) == 2

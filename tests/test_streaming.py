@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from clicklens import schemas
 from clicklens.operators import enrich as E
 from clicklens.operators import reports as R
+from clicklens.plans import site, streams
 from clicklens.sources import ingest as I
 from clicklens.streaming import clicks as SC
 from tests.conftest import as_multiset, data_root
@@ -34,10 +35,10 @@ def test_click_streams_survive_restarts(spark, scratch):
         stream = spark.readStream.schema(schemas.CLICKS).option("maxFilesPerTrigger", 1).parquet(landing)
         SC.start_enriched_sink(SC.enrich_click_stream(stream, articles, SITE),
                                out["enriched"] + "/t", out["enriched"] + "/cp").awaitTermination()
-        SC.start_upsert_sink(SC.session_profile_updates(stream, articles, SITE),
-                             out["profiles"] + "/t", out["profiles"] + "/cp").awaitTermination()
-        SC.start_upsert_sink(SC.hourly_channel_updates(stream, articles, SITE),
-                             out["hourly"] + "/t", out["hourly"] + "/cp").awaitTermination()
+        SC.start_totals(stream, lambda batch: SC.batch_profiles(batch, articles, SITE),
+                        out["profiles"] + "/t", out["profiles"] + "/cp").awaitTermination()
+        SC.start_totals(stream, lambda batch: SC.batch_hourly_channels(batch, articles, SITE),
+                        out["hourly"] + "/t", out["hourly"] + "/cp").awaitTermination()
 
     land_parts(halves[0], landing, 2)
     run_all()
@@ -48,9 +49,9 @@ def test_click_streams_survive_restarts(spark, scratch):
     batch = E.enrich_clicks(clicks, articles, SITE)
     got = SC.read_enriched_table(spark, out["enriched"] + "/t")
     assert as_multiset(got.collect()) == as_multiset(batch.select(*schemas.ENRICHED_COLUMNS).collect())
-    profiles = SC.current_rows(spark, out["profiles"] + "/t", ("session_id",), SC.PROFILE_VALUES)
+    profiles = SC.total_rows(spark, out["profiles"] + "/t", ("session_id",), SC.PROFILE_VALUES)
     assert as_multiset(profiles.collect()) == as_multiset(R.session_profiles(batch).collect())
-    hourly = SC.current_rows(spark, out["hourly"] + "/t", ("hour_start", "channel"), ("clicks",))
+    hourly = SC.total_rows(spark, out["hourly"] + "/t", ("hour_start", "channel"), ("clicks",))
     assert as_multiset(hourly.collect()) == as_multiset(R.hourly_channel_traffic(batch).collect())
 
 
@@ -86,17 +87,17 @@ def test_line_file_ingest_survives_restarts(spark, scratch):
 
 def test_replayed_batch_changes_nothing(spark, scratch):
     table = os.path.join(scratch, "profiles")
-    write = SC.batch_appender(table)
+    write = SC.batch_totals(lambda batch: batch, table)
     first = spark.createDataFrame([("a", 1, 1, 0, 0, 0), (None, 2, 0, 2, 0, 0)],
                                   "session_id string, total_views long, facebook long, direct long, "
                                   "internal long, external long")
     second = spark.createDataFrame([("a", 3, 1, 2, 0, 0)], first.schema)
     write(first, 0)
     write(second, 1)
-    expected = as_multiset(SC.current_rows(spark, table, ("session_id",), SC.PROFILE_VALUES).collect())
+    expected = as_multiset(SC.total_rows(spark, table, ("session_id",), SC.PROFILE_VALUES).collect())
     write(second, 1)  # the same batch again, as after a failure before its commit
-    again = as_multiset(SC.current_rows(spark, table, ("session_id",), SC.PROFILE_VALUES).collect())
-    assert again == expected == as_multiset([("a", 3, 1, 2, 0, 0), (None, 2, 0, 2, 0, 0)])
+    again = as_multiset(SC.total_rows(spark, table, ("session_id",), SC.PROFILE_VALUES).collect())
+    assert again == expected == as_multiset([("a", 4, 2, 2, 0, 0), (None, 2, 0, 2, 0, 0)])
 
 
 def test_hourly_counts_of_a_stream(spark, scratch):
@@ -106,9 +107,9 @@ def test_hourly_counts_of_a_stream(spark, scratch):
     landing = os.path.join(scratch, "landing")
     land_parts(clicks, landing, 2)
     stream = spark.readStream.schema(schemas.CLICKS).parquet(landing)
-    updates = SC.hourly_channel_updates(stream, articles, SITE)
-    SC.start_upsert_sink(updates, scratch + "/t", scratch + "/cp").awaitTermination()
-    got = SC.current_rows(spark, scratch + "/t", ("hour_start", "channel"), ("clicks",))
+    SC.start_totals(stream, lambda batch: SC.batch_hourly_channels(batch, articles, SITE),
+                    scratch + "/t", scratch + "/cp").awaitTermination()
+    got = SC.total_rows(spark, scratch + "/t", ("hour_start", "channel"), ("clicks",))
     batch = R.hourly_channel_traffic(E.enrich_clicks(clicks, articles, SITE))
     assert as_multiset(got.collect()) == as_multiset(batch.collect())
 
@@ -138,3 +139,20 @@ def test_table_stream_opened_on_an_empty_folder_reads_later_files(spark, scratch
              .option("checkpointLocation", scratch + "/cp").trigger(availableNow=True).start())
     query.awaitTermination()
     assert spark.read.parquet(scratch + "/t").count() == 20
+
+
+def test_jobs_continue_their_target(spark, scratch):
+    folder = os.path.join(data_root(), "odd")
+    data = os.path.join(scratch, "data")
+    articles = spark.read.parquet(f"{folder}/article_reads.parquet")
+    articles.write.parquet(f"{data}/article_reads.parquet")
+    clicks = spark.read.parquet(f"{folder}/click_log.parquet").select(*schemas.CLICK_COLUMNS)
+    jobs = {streams.stream_enrich_clicks: lambda e: e.select(*schemas.ENRICHED_COLUMNS),
+            streams.stream_session_profiles: R.session_profiles,
+            streams.stream_hourly_channel_counts: R.hourly_channel_traffic}
+    for half in clicks.randomSplit([0.5, 0.5], seed=4):
+        half.coalesce(1).write.mode("append").parquet(f"{data}/click_log.parquet")
+        got = {job: job(spark, data, os.path.join(scratch, job.__name__)) for job in jobs}
+    batch = E.enrich_clicks(clicks, articles, site.SITE_HOST)
+    for job, report in jobs.items():
+        assert as_multiset(got[job].collect()) == as_multiset(report(batch).collect()), job.__name__
