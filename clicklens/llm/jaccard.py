@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.llm.components import connected
-from clicklens.llm.texts import id_and_text, lower_words, texts_of
+from clicklens.llm.texts import id_and_text, lower_words, small_batches, texts_of
 from clicklens.session import work_dir
 
 SHINGLE = 5
@@ -176,9 +176,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     own.  Rows without an id are left out; repeated rows count as one document
     when their texts agree and link when similar.
     """
-    work_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    work_dir(spark)
     texts = id_and_text(docs, id_col, text_col).filter(F.col("doc_id").isNotNull())
-    sketches = _sketches(texts).checkpoint()
+    with small_batches(spark):
+        sketches = _sketches(texts).checkpoint()
     full = sketches.filter(F.col("n_shingles") > 0)
     distinct = full.groupBy("digest").agg(F.min(F.struct("doc_id", "keys")).alias("x")).select("digest", "x.*").checkpoint()
 
@@ -186,7 +188,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     hubs = (keys.groupBy("key").agg(F.min("doc").alias("hub"), F.max("doc").alias("last")).filter("hub < last").drop("last"))
     shared = keys.join(hubs, "key").checkpoint()
     chosen = shared.select(F.col("doc").alias("doc_id")).distinct()
-    sets = _token_sets(texts.join(chosen, "doc_id").dropDuplicates(["doc_id"])).checkpoint()
+    with small_batches(spark):
+        sets = _token_sets(texts.join(chosen, "doc_id").dropDuplicates(["doc_id"])).checkpoint()
 
     to_hub = _linked(shared.filter("doc != hub").select(F.col("doc").alias("a"), F.col("hub").alias("b")).distinct(),
                      sets).checkpoint()

@@ -8,10 +8,11 @@ every byte of a non-ASCII character counts as part of a word.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -70,6 +71,24 @@ def per_label_sample(rows: DataFrame, label: str, limit: int, id_col: str = "doc
     return rows.withColumn("_rank", rank).filter(F.col("_rank") <= limit).drop("_rank")
 
 
+@contextmanager
+def small_batches(spark: SparkSession, size: str = "8m") -> Iterator[None]:
+    """Hand rows to Python workers in batches of about ``size`` while the block runs.
+
+    An executor holds each batch outside its heap, and so does the worker that
+    reads it; with long texts, batches of Spark's usual size need hundreds of
+    megabytes.  Only steps that run within the block are affected, such as
+    checkpoints and writes.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def texts_of(batches: Iterable) -> Iterable[tuple[object, bytes]]:
     """``(doc_id, body)`` of every row of the Arrow batches."""
     for batch in batches:
