@@ -3,10 +3,14 @@
 Both start from raw export and log lines, ingest them (dropping headers,
 blank lines and bad lines, which go to quarantine tables), enrich the clicks
 once and write every report to its own folder of the run.  The typed tables
-are written and read back, and the enriched clicks are checkpointed to the
-shared working folder, so the reports read materialized tables instead of
-re-running the ingest and the join for each report.  Each run returns one row
-per report: its name, the folder it was written to and its number of rows.
+and the enriched clicks are written as Parquet and read back, so a report reads
+only the columns it needs and none runs the ingest or the join again.  Each run
+returns one row per report: its name, the folder it was written to and its
+number of rows.
+
+The raw lines come from the Parquet tables ``article_lines`` and
+``click_lines`` of the data folder or, with ``text_files``, from the text files
+in its folders of these names.
 """
 
 from __future__ import annotations
@@ -23,18 +27,17 @@ from clicklens.plans import site
 from clicklens.session import new_output_dir
 from clicklens.sources import ingest as I
 from clicklens.sources import sinks
-from clicklens.sources.tables import read_table
+from clicklens.sources.tables import read_lines
 
 
-def _ingested(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
+def _ingested(spark: SparkSession, data_dir: str, out: str, text_files: bool) -> tuple[DataFrame, DataFrame]:
     """Parse the raw lines; write the typed tables and quarantines of the run.
 
     The typed tables are read back from the run folder, so every report reads
     materialized tables instead of re-parsing the raw lines.
     """
-    parsed_articles = I.parse_article_lines(read_table(spark, data_dir, "article_lines"))
-    click_lines = read_table(spark, data_dir, "click_lines").select(*schemas.LINES.fieldNames())
-    parsed_clicks = I.parse_click_lines(click_lines)
+    parsed_articles = I.parse_article_lines(read_lines(spark, data_dir, "article_lines", text_files))
+    parsed_clicks = I.parse_click_lines(read_lines(spark, data_dir, "click_lines", text_files))
     sinks.write_table(I.good_rows(parsed_articles, schemas.ARTICLE_COLUMNS), f"{out}/_articles")
     sinks.write_table(I.bad_rows(parsed_articles), f"{out}/_article_quarantine")
     sinks.write_table(I.good_rows(parsed_clicks, schemas.CLICK_COLUMNS), f"{out}/_clicks")
@@ -42,6 +45,11 @@ def _ingested(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame,
     return spark.read.parquet(f"{out}/_articles"), spark.read.parquet(f"{out}/_clicks")
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    sinks.write_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _write_reports(spark: SparkSession, reports: dict[str, DataFrame], out: str,
                    parallel: int = 4) -> DataFrame:
     """Write every report to ``out/<report>``, several Spark jobs at a time.
@@ -62,7 +70,7 @@ def _write_reports(spark: SparkSession, reports: dict[str, DataFrame], out: str,
     return spark.createDataFrame(summary, "report string, path string, rows long")
 
 
-def app_report_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def app_report_batch(spark: SparkSession, data_dir: str, text_files: bool = False) -> DataFrame:
     """The batch application's fourteen reports over the raw files.
 
     The four daypart sums of the publication day are four reports, as in the
@@ -70,8 +78,8 @@ def app_report_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     reports.
     """
     out = new_output_dir(spark, "app_reports")
-    articles, clicks = _ingested(spark, data_dir, out)
-    enriched = E.enrich_clicks_weighted(clicks, articles, site.SITE_HOST).checkpoint(eager=True)
+    articles, clicks = _ingested(spark, data_dir, out, text_files)
+    enriched = _stored(E.enrich_clicks_weighted(clicks, articles, site.SITE_HOST), f"{out}/_enriched")
     dayparts = R.views_by_publish_daypart(articles, site.DAYPART_DAY)
     reports = {
         "traffic_published_between": T.traffic_published_between(
@@ -91,13 +99,13 @@ def app_report_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_reports(spark, reports, out)
 
 
-def notebook_traffic_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def notebook_traffic_reports(spark: SparkSession, data_dir: str, text_files: bool = False) -> DataFrame:
     """The notebook's four reports: top referrers, repeat sessions, daypart
     shares (hour 0 as Morning) and Facebook referrers."""
     out = new_output_dir(spark, "notebook_reports")
-    articles, clicks = _ingested(spark, data_dir, out)
-    enriched = (E.enrich_clicks_weighted(clicks, articles, site.SITE_HOST, midnight="Morning")
-                .checkpoint(eager=True))
+    articles, clicks = _ingested(spark, data_dir, out, text_files)
+    enriched = _stored(E.enrich_clicks_weighted(clicks, articles, site.SITE_HOST, midnight="Morning"),
+                       f"{out}/_enriched")
     reports = {
         "top_referrers": R.top_referrers(enriched, site.TOP_REFERRER_MIN_CLICKS),
         "repeat_sessions": R.repeat_sessions(R.session_profiles(enriched), site.REPEAT_MIN_VIEWS),

@@ -7,7 +7,7 @@ reads two columns, and filters on them reach the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicklens import schemas
@@ -36,17 +36,29 @@ def read_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw text files as ``file_name, line_no, line`` rows.
 
-    Each file is read whole by one task so lines keep their 1-based position,
-    which the ingest jobs need to skip the header and to name bad lines.  Log
-    and export files are rotated daily or by size, so one file fits a task.
-    A trailing newline does not make an extra empty line; ``\\r`` endings are
-    kept on the line, as the line parsers trim them.
+    Large files are read by several tasks, a block each.  The 1-based line
+    number, which the ingest jobs need to skip the header and to name bad lines,
+    is a line's position in its block plus the lines of the file's earlier
+    blocks.  A newline at the end of a file does not make an extra line, a blank
+    last line is kept, and an empty file has no lines.  ``\\r`` endings are kept
+    on the line, as the line parsers trim them.
     """
-    raw = (spark.read.text(path, wholetext=True)
-           .select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
-                   F.regexp_replace("value", r"\n\z", "").alias("value")))
-    return (raw.select("file_name", F.posexplode(F.split("value", "\n")).alias("pos", "line"))
-            .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
+    lines = (spark.read.option("lineSep", "\n").text(path)
+             .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+                     F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+             .withColumn("position", F.monotonically_increasing_id()))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (lines.groupBy("path", "block").agg(F.count("*").alias("lines"), F.min("position").alias("first"))
+              .select("path", "block", "first", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before")))
+    return lines.join(blocks, ["path", "block"]).select(
+        "file_name", (F.col("before") + F.col("position") - F.col("first") + 1).cast("int").alias("line_no"), "line")
+
+
+def read_lines(spark: SparkSession, data_dir: str, name: str, text_files: bool = False) -> DataFrame:
+    """A raw feed as ``file_name, line_no, line``: the Parquet table ``name``, or the text files in the folder ``name``."""
+    if text_files:
+        return read_text_lines(spark, f"{data_dir.rstrip('/')}/{name}")
+    return read_table(spark, data_dir, name).select(*schemas.LINES.fieldNames())
 
 
 def register_views(spark: SparkSession, cache: bool = False, **tables: DataFrame) -> None:

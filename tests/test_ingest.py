@@ -50,6 +50,28 @@ def test_article_lines_from_text_files(spark, scratch):
         I.fail_on_bad_lines(parsed, "article", I.ARTICLE_INGEST_COLUMNS).count()
 
 
+def test_lines_of_split_files_keep_their_numbers(spark, scratch):
+    texts = {
+        "long.txt": "".join(f"line {i} {'x' * (i % 90)}\n" for i in range(1, 400)),
+        "blank-end.txt": "a\nb\r\n\n",
+        "open-end.txt": "\n" * 5 + "é" * 700 + "\nlast",
+        "empty.txt": "",
+    }
+    write_files(scratch, texts)
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "500")
+    try:
+        lines = read_text_lines(spark, scratch)
+        found = sorted((r.file_name, r.line_no, r.line) for r in lines.collect())
+        blocks = spark.read.text(scratch).select("_metadata.file_block_start").distinct().count()
+    finally:
+        spark.conf.set(name, before)
+    assert blocks > 10
+    assert found == sorted((file_name, n, line) for file_name, text in texts.items()
+                           for n, line in enumerate(text.removesuffix("\n").split("\n") if text else [], 1))
+
+
 def test_click_lines(spark):
     rows = [("c.txt", 1, "article session age referrer"),
             ("c.txt", 2, "1 s1 10 . extra tokens"),
