@@ -102,6 +102,7 @@ def test_session_clusters_are_nearest_centre_assignments(spark):
     folder = os.path.join(data_root(), "sf0.001")
     rows = jobs.session_clusters(spark, folder).collect()
     points = np.array([(r.pc1, r.pc2) for r in rows])
+    points = np.sign(points) * np.log1p(np.abs(points))
     labels = np.array([r.segment for r in rows])
     assert len(rows) == jobs.session_profiles(spark, folder).count()
     assert set(Counter(labels)) <= set(range(site.SEGMENTS))
@@ -109,3 +110,4 @@ def test_session_clusters_are_nearest_centre_assignments(spark):
     keys = sorted(centres)
     nearest = np.array([keys[int(np.argmin([np.sum((p - centres[k]) ** 2) for k in keys]))] for p in points])
     assert np.mean(nearest == labels) > 0.99
+    assert min(Counter(labels).values()) > 0.02 * len(rows)  # no segment of crawlers only
