@@ -31,18 +31,11 @@ from clicklens.sources.tables import read_lines
 
 
 def _ingested(spark: SparkSession, data_dir: str, out: str, text_files: bool) -> tuple[DataFrame, DataFrame]:
-    """Parse the raw lines; write the typed tables and quarantines of the run.
-
-    The typed tables are read back from the run folder, so every report reads
-    materialized tables instead of re-parsing the raw lines.
-    """
+    """Parse the raw lines once and store them in the run's folder, bad lines in quarantines as well."""
     parsed_articles = I.parse_article_lines(read_lines(spark, data_dir, "article_lines", text_files))
     parsed_clicks = I.parse_click_lines(read_lines(spark, data_dir, "click_lines", text_files))
-    sinks.write_table(I.good_rows(parsed_articles, schemas.ARTICLE_COLUMNS), f"{out}/_articles")
-    sinks.write_table(I.bad_rows(parsed_articles), f"{out}/_article_quarantine")
-    sinks.write_table(I.good_rows(parsed_clicks, schemas.CLICK_COLUMNS), f"{out}/_clicks")
-    sinks.write_table(I.bad_rows(parsed_clicks), f"{out}/_click_quarantine")
-    return spark.read.parquet(f"{out}/_articles"), spark.read.parquet(f"{out}/_clicks")
+    return (I.store_parsed(parsed_articles, schemas.ARTICLE_COLUMNS, f"{out}/_articles", f"{out}/_article_quarantine"),
+            I.store_parsed(parsed_clicks, schemas.CLICK_COLUMNS, f"{out}/_clicks", f"{out}/_click_quarantine"))
 
 
 def _stored(df: DataFrame, path: str) -> DataFrame:

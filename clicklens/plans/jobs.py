@@ -109,15 +109,9 @@ def distinct_sections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, parsed: DataFrame, columns: tuple[str, ...],
             name: str) -> DataFrame:
-    """Write good rows and quarantined lines; return the typed table read back.
-
-    The lines are parsed once per output rather than cached: parsing is a
-    narrow, generated-code projection, cheaper than caching the input.
-    """
+    """Write the parsed lines and the quarantine to a new folder; return the typed rows."""
     out = new_output_dir(spark, name)
-    sinks.write_table(I.good_rows(parsed, columns), f"{out}/table")
-    sinks.write_table(I.bad_rows(parsed), f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/table")
+    return I.store_parsed(parsed, columns, f"{out}/table", f"{out}/quarantine")
 
 
 def ingest_articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -151,6 +151,19 @@ def bad_rows(parsed: DataFrame) -> DataFrame:
     return _parsed_once(parsed).where(~F.col("is_good")).select(*QUARANTINE_COLUMNS)
 
 
+def store_parsed(parsed: DataFrame, columns: tuple[str, ...], table: str, quarantine: str) -> DataFrame:
+    """Write parsed lines and, apart from them, the bad ones; return the typed rows of good lines.
+
+    The raw lines are read and parsed once, into the folder ``table``, which
+    marks each row with ``is_good`` and keeps the text of bad lines only.  The
+    quarantine is taken from there.
+    """
+    parsed.withColumn("line", F.when(~F.col("is_good"), F.col("line"))).write.parquet(table)
+    stored = parsed.sparkSession.read.parquet(table)
+    stored.where(~F.col("is_good")).select(*QUARANTINE_COLUMNS).write.parquet(quarantine)
+    return stored.where(F.col("is_good")).select(*columns)
+
+
 def fail_on_bad_lines(parsed: DataFrame, what: str, columns: tuple[str, ...]) -> DataFrame:
     """Good rows, raising an error that names the first bad line met.
 
