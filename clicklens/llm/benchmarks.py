@@ -1,13 +1,15 @@
 """Find training texts that contain test items, edited copies included.
 
-Each test item is covered by seeds: in every stretch of its word n-grams, the
-one that is rarest in the corpus.  A seed found in a text marks a passage, which
-Smith-Waterman alignment then compares with the item word by word.
+Every run of ``SEED_WORDS`` words of a test item is a seed.  A seed found in a
+text marks a passage; if the passage has enough of the item's words at all,
+Smith-Waterman alignment compares the two word by word.  An item of nine or more
+words with so many of them replaced or left out that it just reaches
+``MIN_SCORE`` still has three untouched words in a row, so a seed finds it.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
@@ -18,8 +20,9 @@ from pyspark.sql import functions as F
 
 from clicklens.llm.texts import id_and_text, plain_words, texts_of
 
-SEED_WORDS = 4
-STRETCH = 5
+SEED_WORDS = 3
+# Shorter items are too short to tell.
+MIN_WORDS = 4
 MATCH, MISMATCH, GAP = 2, -1, -1
 MIN_SCORE = 0.6
 # Test items are shared with all tasks in blocks of at most this many characters.
@@ -35,6 +38,7 @@ class Items:
         self.codes: dict[bytes, int] = {}
         self.items = {k: np.array([self.codes.setdefault(w, len(self.codes) + 1) for w in plain_words(text)], np.int64)
                       for k, text in items}
+        self.items = {k: words for k, words in self.items.items() if len(words) >= MIN_WORDS}
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for k, words in self.items.items():
             for i, gram in enumerate(self.grams(words).tolist()):
@@ -51,17 +55,17 @@ class Items:
             mixed = mixed * 1_000_003 + words[i:i + n]
         return mixed
 
-    def hits(self, body: bytes, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Word codes of a text (0: in no item), where wanted n-grams start in it, and which."""
+    def hits(self, body: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Word codes of a text (0: in no item), where n-grams of items start in it, and which."""
         found = plain_words(body)
         words = np.fromiter((self.codes.get(w, 0) for w in found), np.int64, len(found))
         known = words > 0
         n = max(len(words) - SEED_WORDS + 1, 0)
         at = np.flatnonzero(np.logical_and.reduce([known[i:i + n] for i in range(SEED_WORDS)])) if n else np.zeros(0, int)
-        if not len(at) or not len(wanted):
+        if not len(at) or not len(self.known):
             return words, at[:0], at[:0]
         grams = self.grams(words)[at]
-        hit = wanted[np.minimum(np.searchsorted(wanted, grams), len(wanted) - 1)] == grams
+        hit = self.known[np.minimum(np.searchsorted(self.known, grams), len(self.known) - 1)] == grams
         return words, at[hit], grams[hit]
 
 
@@ -80,36 +84,16 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     return best / (MATCH * len(item)), end
 
 
-def choose_seeds(items: Items, frequency: dict[int, int]) -> np.ndarray:
-    """The rarest n-gram of every stretch of ``STRETCH`` neighbouring ones, so each part of an item has a seed."""
-    seeds = set()
-    for words in items.items.values():
-        grams = items.grams(words).tolist()
-        for i in range(0, max(len(grams) - STRETCH + 1, min(len(grams), 1))):
-            seeds.add(min(grams[i:i + STRETCH], key=lambda g: (frequency.get(g, 0), g)))
-    return np.array(sorted(seeds), np.int64)
-
-
 def _search(docs: DataFrame, block: list[tuple[int, bytes]], min_score: float) -> DataFrame:
     sc = docs.sparkSession.sparkContext
     items = sc.broadcast(Items(block))
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter = Counter()
-        for _, body in texts_of(batches):
-            found.update(set(items.value.hits(body.as_py(), items.value.known)[2].tolist()))
-        yield pa.RecordBatch.from_pydict({"gram": pa.array(found.keys(), pa.int64()), "n": pa.array(found.values(), pa.int64())})
-
-    frequency = {r.gram: r.n for r in docs.mapInArrow(count, "gram long, n long").groupBy("gram")
-                 .agg(F.sum("n").alias("n")).collect()}
-    seeds = sc.broadcast(choose_seeds(items.value, frequency))
-
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = items.value
         for batch in batches:
             rows = []
             for doc_id, body in texts_of([batch]):
-                words, at, grams = known.hits(body.as_py(), seeds.value)
+                words, at, grams = known.hits(body.as_py())
                 starts = defaultdict(set)
                 for p, gram in zip(at.tolist(), grams.tolist(), strict=True):
                     for k, i in known.places[gram]:
@@ -119,7 +103,11 @@ def _search(docs: DataFrame, block: list[tuple[int, bytes]], min_score: float) -
                     item, best = known.items[k], (0.0, 0, 0)
                     for c in sorted(copies):
                         low = max((c - 1) * len(item), 0)
-                        score, end = align(item, words[low:(c + 3) * len(item)])
+                        passage = words[low:(c + 3) * len(item)]
+                        # No alignment scores more than the share of the item's words that the passage has.
+                        if np.isin(item, passage).mean() < min_score:
+                            continue
+                        score, end = align(item, passage)
                         if score > best[0]:
                             best = score, max(low + end - len(item) + 1, 0), low + end
                     if best[0] >= min_score:
@@ -136,7 +124,7 @@ def find_test_items(docs: DataFrame, items: DataFrame, min_score: float = MIN_SC
                     text_col: str = "text") -> DataFrame:
     """``doc_id, item_id, score, first_word, last_word``: documents that hold a test item, whole or edited.
 
-    ``items`` has ``item_id`` and ``text``; items of fewer than ``SEED_WORDS``
+    ``items`` has ``item_id`` and ``text``; items of fewer than ``MIN_WORDS``
     words, null ones included, are too short to tell and match nothing.  Items
     are searched in blocks of bounded size, each against all documents, so their
     number is not limited.  One row per document row and item, with the best

@@ -104,3 +104,15 @@ def test_edited_test_items_are_found(spark):
     assert set(found) == {(3, 0), (4, 2)}
     assert found[3, 0].score == 1.0 and (found[3, 0].first_word, found[3, 0].last_word) == (40, 51)
     assert 0.8 < found[4, 2].score < 1
+
+
+def test_test_items_with_a_word_changed_at_every_few_are_found(spark):
+    rng = random.Random(13)
+    items = [words(rng, n) for n in (16, 23, 40)]
+    copies = [[f"other{i}" if i % step == step - 1 else w for i, w in enumerate(item)] for step in range(4, 9) for item in items]
+    table = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id long, text string")
+    texts = [" ".join(words(rng, 30) + copy + words(rng, 30)) for copy in copies]
+    expected = {(d, d % 3) for d in range(len(copies))}
+    for whole in ([], [" ".join(item) for item in items]):  # an edited copy is found beside whole ones, too
+        found = benchmarks.find_test_items(frame(spark, texts + whole), table).collect()
+        assert {(r.doc_id, r.item_id) for r in found} == expected | {(len(texts) + k, k) for k in range(len(whole))}
