@@ -4,15 +4,17 @@ A lexicon of abusive word stems is learned from labelled documents.  Each word
 of a text runs through an automaton that accepts every word starting with a
 stem, or with a stem up to one edit away: the product of a Levenshtein automaton
 and the trie of the lexicon, worked out state by state as texts reach them.  The
-words around a hit tell quotation from abuse.  A logistic model on the weighted
-hits gives the score.
+words around a hit tell quotation from abuse.  Words near a stem that harmless
+documents use are words of their own, not misspellings.  A logistic model on the
+weighted hits gives the score.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,20 +30,34 @@ STEM_LENGTHS = range(4, 9)
 # Shorter stems have too many neighbours one edit away.
 MIN_FUZZY = 5
 CONTEXT = 4
+# Assumed share of a term's uses that are misspelled; labelled documents may show none.
+MISSPELLED = 0.1
 
 # Words that show a term is reported rather than used, and words that aim it at the reader.
 REPORTING = frozenset(b"said says called calls word term quote quoted wrote dit mot sagte wort dijo palabra".split())
 ADDRESSING = frozenset("you your youre du dich dein ihr tu toi vous usted eres".encode().split())
 
 
+class Model(NamedTuple):
+    """Stem weights, logistic coefficients, weights of misspelled stems, and harmless words within an edit of one."""
+
+    weights: dict[str, float]
+    coefficients: list[float]
+    misspelled: dict[str, float] = {}
+    ordinary: frozenset[str] = frozenset()
+
+
 class StemAutomaton:
-    """Accepts words that begin with a stem, exactly or within one edit.
+    """Accepts words that begin with a stem, exactly or within one edit; ``ordinary`` words only exactly.
 
-    A state is a set of ``(trie node, edits)``; following a character is one
+    An edit is a character replaced, added or left out, or two neighbours swapped.
+    A state is a set of ``(trie node, edits, awaited)``, where ``awaited`` is the
+    second character of a swap that has begun; following a character is one
     dictionary lookup once the state is known.
     """
 
-    def __init__(self, stems: Iterable[str]):
+    def __init__(self, stems: Iterable[str], ordinary: Collection[str] = frozenset()):
+        self.ordinary = ordinary
         self.children: list[dict[str, int]] = [{}]
         self.stem_at: dict[int, str] = {}
         self.fuzzy: set[int] = set()  # nodes that lead to a stem long enough for edits
@@ -56,26 +72,33 @@ class StemAutomaton:
             if len(stem) >= MIN_FUZZY:
                 self.fuzzy.update(path)
         self.alphabet = {c for node in self.children for c in node}
-        self.start = self._with_omissions({(0, 0)}, first=True)
+        self.start = self._with_omissions({(0, 0, "")})
         self.steps: dict[frozenset, dict[str, tuple[frozenset, tuple[str, int] | None]]] = {}
 
-    def _with_omissions(self, states: set[tuple[int, int]], first: bool = False) -> frozenset:
-        """Add the states reached by leaving out one character of a stem, its first excepted."""
-        skipped = set() if first else {(n, 1) for node, edits in states if not edits and node
-                                       for n in self.children[node].values() if n in self.fuzzy}
-        return frozenset(states | skipped)
+    def _with_omissions(self, states: set[tuple[int, int, str]]) -> frozenset:
+        """Add the states reached by leaving out one character of a stem."""
+        return frozenset(states | {(n, 1, "") for node, edits, _ in states if not edits
+                                   for n in self.children[node].values() if n in self.fuzzy})
 
     def _after(self, states: frozenset, c: str) -> tuple[frozenset, tuple[str, int] | None]:
         found = set()
-        for node, edits in states:
+        for node, edits, awaited in states:
+            if awaited:
+                if c == awaited:
+                    found.add((node, edits, ""))
+                continue
             if (n := self.children[node].get(c)) is not None:
-                found.add((n, edits))
-            if not edits and node in self.fuzzy and node:
-                found.add((node, 1))  # c is a character too many
-                found.update((n, 1) for n in self.children[node].values() if n in self.fuzzy)  # c replaces another
+                found.add((n, edits, ""))
+            if not edits and node in self.fuzzy:
+                found.add((node, 1, ""))  # c is a character too many
+                for other, n in self.children[node].items():
+                    if n in self.fuzzy:
+                        found.add((n, 1, ""))  # c replaces another
+                        if (swapped := self.children[n].get(c)) in self.fuzzy:
+                            found.add((swapped, 1, other))  # c stands before the other
         after = self._with_omissions(found)
-        ends = sorted((edits, self.stem_at[node]) for node, edits in after
-                      if node in self.stem_at and (not edits or node in self.fuzzy))
+        ends = sorted((edits, self.stem_at[node]) for node, edits, awaited in after
+                      if node in self.stem_at and not awaited and (not edits or len(self.stem_at[node]) >= MIN_FUZZY))
         return after, (ends[0][1], ends[0][0]) if ends else None
 
     def match(self, word: str) -> tuple[str, int] | None:
@@ -91,9 +114,9 @@ class StemAutomaton:
                 return hit
             near = near or hit
             # Go on only while the word may still begin with a stem as it is written.
-            if not states or near and all(edits for _, edits in states):
+            if not states or near and all(edits for _, edits, _ in states):
                 break
-        return near
+        return None if near and word in self.ordinary else near
 
 
 def _is_quoted(words: list[bytes], i: int) -> bool:
@@ -101,9 +124,13 @@ def _is_quoted(words: list[bytes], i: int) -> bool:
 
 
 def hit_features(words: list[bytes], automaton: StemAutomaton, weights: dict[str, float],
-                 seen: dict[bytes, tuple[str, int] | None]) -> tuple[list[float], list[str]]:
-    """Features of a text for the logistic model, and the stems found in it."""
-    exact = fuzzy = 0.0
+                 seen: dict[bytes, tuple[str, int] | None],
+                 misspelled: dict[str, float] | None = None) -> tuple[list[float], list[str]]:
+    """Features of a text for the logistic model, and the stems found in it.
+
+    A misspelled stem weighs what ``misspelled`` says, by default as much as the stem.
+    """
+    total = 0.0
     stems = []
     for i, w in enumerate(words):
         if w not in seen:
@@ -112,18 +139,17 @@ def hit_features(words: list[bytes], automaton: StemAutomaton, weights: dict[str
             seen[w] = automaton.match(w.decode("utf-8", "replace"))
         if hit := seen[w]:
             stem, edits = hit
-            weight = weights[stem]
+            weight = (misspelled or weights).get(stem, 0.0) if edits else weights[stem]
+            if not weight:
+                continue
             if _is_quoted(words, i):
                 weight *= 0.3
             elif not ADDRESSING.isdisjoint(words[max(0, i - CONTEXT):i + CONTEXT + 1]):
                 weight *= 1.5
-            if edits:
-                fuzzy += weight
-            else:
-                exact += weight
+            total += weight
             stems.append(stem)
-    per_word = 100 * exact / (len(words) + 20)
-    return [math.log1p(exact), math.log1p(fuzzy), math.log1p(per_word), float(exact > 0)], stems
+    per_word = 100 * total / (len(words) + 20)
+    return [math.log1p(total), math.log1p(per_word), float(total > 0)], stems
 
 
 def _labelled_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -150,7 +176,33 @@ def _counted_stems(sample: DataFrame) -> list:
     counted = (sample.select("label", "body").mapInArrow(stems, "stem string, toxic long, clean long")
                .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     return (counted.filter((F.col("toxic") >= 3) & (F.col("toxic") > 2 * F.col("clean")))
-            .orderBy(F.desc(F.col("toxic") - 2 * F.col("clean")), F.length("stem"), "stem").limit(MAX_STEMS).collect())
+            .orderBy(F.desc(F.col("toxic") - 2 * F.col("clean")), F.desc(F.length("stem")), "stem").limit(MAX_STEMS).collect())
+
+
+def _near_words(sample: DataFrame, stems: Collection[str]) -> list:
+    """Words of harmless documents within an edit of a stem: ``stem, word, toxic, clean`` with document counts."""
+
+    def near(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton, seen = StemAutomaton(stems), {}
+        toxic, clean = Counter(), Counter()
+        for batch in batches:
+            for label, body in zip(batch.column("label").to_pylist(), batch.column("body"), strict=True):
+                for w in set(plain_words(body.as_py())):
+                    if w not in seen:
+                        word = w.decode("utf-8", "replace")
+                        hit = automaton.match(word)
+                        seen[w] = (hit[0], word) if hit and hit[1] else None
+                    if seen[w]:
+                        (toxic if label else clean)[seen[w]] += 1
+        keys = list(toxic | clean)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.string()),
+             pa.array([toxic[k] for k in keys], pa.int64()), pa.array([clean[k] for k in keys], pa.int64())],
+            ["stem", "word", "toxic", "clean"])
+
+    return (sample.select("label", "body").mapInArrow(near, "stem string, word string, toxic long, clean long")
+            .groupBy("stem", "word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+            .filter("clean > 0").collect())
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -164,8 +216,8 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return b
 
 
-def learn(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], list[float]]:
-    """Stem weights and logistic coefficients from at most ``PER_LABEL`` documents of each label.
+def learn(docs: DataFrame, labels: DataFrame) -> Model:
+    """A model from at most ``PER_LABEL`` documents of each label.
 
     ``labels`` has ``doc_id`` and ``toxic`` (1 or 0; null rows are left out).
     Without toxic examples there are no stems and every text scores near 0.
@@ -174,42 +226,55 @@ def learn(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], list[fl
     totals = {r.label: r.n for r in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
     n_toxic, n_clean = totals.get(1, 0), totals.get(0, 0)
     weights: dict[str, float] = {}
+    covered: dict[str, int] = {}  # toxic documents of each beginning of a learned stem
+    uses: dict[str, int] = {}
     for r in _counted_stems(sample):
         ratio = math.log((r.toxic + 0.5) / (n_toxic + 1)) - math.log((r.clean + 0.5) / (n_clean + 1))
-        # A longer beginning adds nothing where a shorter one already tells the two apart.
-        if ratio > 1.5 and not any(r.stem[:n] in weights for n in range(1, len(r.stem))):
+        # A longer beginning adds nothing where a shorter one already tells the two apart and allows edits,
+        # and a shorter one nothing where a longer one is in as many toxic documents.
+        if (ratio > 1.5 and covered.get(r.stem, 0) < r.toxic
+                and not any(r.stem[:n] in weights for n in range(MIN_FUZZY, len(r.stem)))):
             weights[r.stem] = round(ratio, 3)
+            uses[r.stem] = r.toxic
+            covered |= {r.stem[:n]: max(r.toxic, covered.get(r.stem[:n], 0)) for n in range(1, len(r.stem))}
     if not n_toxic or not n_clean:
-        return weights, [0.0, 0.0, 0.0, 0.0, -4.0]
+        return Model(weights, [0.0, 0.0, 0.0, -4.0])
+    near = _near_words(sample, list(weights))
+    ordinary = frozenset(r.word for r in near if r.toxic * n_clean <= 2 * r.clean * n_toxic)
+    # Harmless words near a stem that are still unseen turn up about as often as those seen once.
+    once = Counter(r.stem for r in near if r.clean == 1)
+    misspelled = {s: round(max(math.log(MISSPELLED * (n + 0.5) / (n_toxic + 1)) - math.log((once[s] + 0.5) / (n_clean + 1)), 0), 3)
+                  for s, n in uses.items()}
 
     def features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton, seen = StemAutomaton(weights), {}
+        automaton, seen = StemAutomaton(weights, ordinary), {}
         for batch in batches:
-            rows = [hit_features(plain_words(body.as_py()), automaton, weights, seen)[0] for body in batch.column("body")]
+            rows = [hit_features(plain_words(body.as_py()), automaton, weights, seen, misspelled)[0]
+                    for body in batch.column("body")]
             yield pa.RecordBatch.from_pydict({"label": batch.column("label").cast(pa.int32()),
                                               "x": pa.array(rows, pa.list_(pa.float64()))})
 
     rows = sample.select("label", "body").mapInArrow(features, "label int, x array<double>").collect()
     rows.sort(key=lambda r: (r.label, r.x))
     b = _logistic(np.array([r.x for r in rows]), np.array([r.label for r in rows], float))
-    return weights, [round(float(v), 6) for v in b]
+    return Model(weights, [round(float(v), 6) for v in b], misspelled, ordinary)
 
 
-def score_toxicity(docs: DataFrame, model: tuple[dict[str, float], list[float]], id_col: str = "doc_id",
+def score_toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """``doc_id, score, n_hits, terms`` of every row, read from the text only.
 
     ``terms`` lists the distinct stems found.  Null and empty texts have no hits
     and get the score of a text without any.
     """
-    weights, coefficients = model
+    weights, b, misspelled, ordinary = model
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton, seen, b = StemAutomaton(weights), {}, coefficients
+        automaton, seen = StemAutomaton(weights, ordinary), {}
         for batch in batches:
             ids, scores, hits, terms = [], [], [], []
             for doc_id, body in texts_of([batch]):
-                x, stems = hit_features(plain_words(body.as_py()), automaton, weights, seen)
+                x, stems = hit_features(plain_words(body.as_py()), automaton, weights, seen, misspelled)
                 z = sum(v * c for v, c in zip(x, b, strict=False)) + b[-1]
                 ids.append(doc_id)
                 scores.append(1 / (1 + math.exp(-max(min(z, 30), -30))))
@@ -223,17 +288,17 @@ def score_toxicity(docs: DataFrame, model: tuple[dict[str, float], list[float]],
         score, "doc_id long, score double, n_hits long, terms array<string>")
 
 
-def drop_toxic(docs: DataFrame, model: tuple[dict[str, float], list[float]], threshold: float = 0.5) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: Model, threshold: float = 0.5) -> DataFrame:
     """The documents that score under ``threshold``, with all their columns; rows stay where they are."""
-    weights, b = model
+    weights, b, misspelled, ordinary = model
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton, seen = StemAutomaton(weights), {}
+        automaton, seen = StemAutomaton(weights, ordinary), {}
         limit = math.log(threshold / (1 - threshold))
         for batch in batches:
             mask = []
             for text in batch.column("text"):
-                x, _ = hit_features(plain_words((text.as_py() or "").encode("utf-8", "replace")), automaton, weights, seen)
+                x, _ = hit_features(plain_words((text.as_py() or "").encode("utf-8", "replace")), automaton, weights, seen, misspelled)
                 mask.append(sum(v * c for v, c in zip(x, b, strict=False)) + b[-1] < limit)
             yield batch.filter(pa.array(mask, pa.bool_()))
 

@@ -78,7 +78,10 @@ def test_languages_of_held_out_documents(spark):
 
 
 def edits_to_prefix(stem, word):
-    """Smallest edit distance between the stem and any beginning of the word."""
+    """Smallest edit distance between the stem, or the stem with two neighbours swapped, and any beginning of the word."""
+    swapped = [stem[:i] + stem[i + 1] + stem[i] + stem[i + 2:] for i in range(len(stem) - 1)]
+    if any(word.startswith(s) for s in swapped):
+        return int(not word.startswith(stem))
     row = list(range(len(word) + 1))
     for i, a in enumerate(stem, 1):
         row = _next_row(row, i, a, word)
@@ -95,9 +98,10 @@ def _next_row(above, i, a, word):
 def test_automaton_accepts_exactly_words_within_one_edit():
     automaton = toxicity.StemAutomaton(["grumble", "snark"])
     words = ["grumble", "grumbler", "grumle", "grummble", "grambles", "gramole", "snark", "snarky", "snork", "snk",
-             "sark", "sssnark", "g", "", "gru"]
+             "sark", "sssnark", "g", "", "gru", "rumble", "xrumble", "agrumble", "rgumble", "gurmble", "grumbel", "rgumbel",
+             "nark", "nsark", "snrak", "asnark", "ark", "ansrk"]
     for word in words:
-        near = any(edits_to_prefix(s, word) <= 1 and word[:1] == s[0] for s in ("grumble", "snark"))
+        near = any(edits_to_prefix(s, word) <= 1 for s in ("grumble", "snark"))
         assert bool(automaton.match(word)) == near, word
 
 
@@ -113,6 +117,18 @@ def test_toxicity_learns_and_catches_misspelled_terms(spark):
     assert {r.doc_id for r in toxicity.drop_toxic(docs, model).collect()} == set(range(20, 60))
 
 
+def test_terms_misspelled_near_their_start_are_caught(spark):
+    rows = [(i, f"you are a grumbler number {i} and we know it", 1) for i in range(20)]
+    rows += [(i, f"a quiet day number {i} in the crumbled garden", 0) for i in range(20, 60)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    model = toxicity.learn(docs, spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int"))
+    written = ["gurmbler", "rgumbler", "grrumbler", "gumbler", "rumbler", "brumbler"]
+    texts = [f"what a {w} you are" for w in written] + ["what a crumbled wall"]
+    fresh = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    hits = {r.doc_id: (r.n_hits > 0, r.score >= 0.5) for r in toxicity.score_toxicity(fresh, model).collect()}
+    assert hits == {i: (i < len(written), i < len(written)) for i in range(len(texts))}
+
+
 def test_quoted_terms_weigh_less():
     automaton, weights = toxicity.StemAutomaton(["grumble"]), {"grumble": 2.0}
     weigh = lambda text: toxicity.hit_features(text.encode().split(), automaton, weights, {})[0][0]
