@@ -1,8 +1,8 @@
 """Remove lines that repeat an earlier line, exactly or with one word changed.
 
-Lines are compared in lower case without outer blanks.  Exact repeats meet on a
-hash of the line.  For the rest, every line emits its deletion neighbourhood: the
-hash of the line and of each version with one word left out.  Lines within one
+Lines are compared in lower case without outer blanks.  Exact repeats of any
+length meet on a hash of the line.  For the rest, every line emits its deletion
+neighbourhood: the hash of the line and of each version with one word left out.  Lines within one
 word of each other (one replaced, added or missing) share such a version; the
 two lines are then compared word by word and the later one is removed.
 
@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from clicklens.llm.texts import word_array
 from clicklens.session import new_output_dir
 
-# Shorter lines, such as brackets and greetings, recur with good reason.
+# In shorter lines, one word is too much of the line for a near match; exact repeats have no minimum.
 MIN_WORDS = 6
+# Scripts written without blanks: each character counts as a word.
+_UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -28,6 +30,10 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         F.col(id_col).alias("doc_id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("line", "text"))
 
 
+def _line_words(text: Column) -> Column:
+    return word_array(F.when(F.length(text) < F.octet_length(text), F.regexp_replace(text, _UNSPACED, " $1 ")).otherwise(text))
+
+
 def _half_keys(words: Column) -> Column:
     """Hashes of the first and last half of a line, at its own and at one less word's length."""
     n = F.size(words)
@@ -64,7 +70,8 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "d
     Lines are numbered from 0; earlier means a smaller document id, then line.
     ``edits`` is 0 for equal lines and 1 for lines at most one word apart.  A line that
     has an earlier neighbour goes even if that neighbour goes too.  Lines under
-    ``min_words`` words, null texts and rows without an id are left alone;
+    ``min_words`` words are compared for equality only.  Blank lines, null texts
+    and rows without an id are left alone;
     repeated rows of one document are read as one.
     """
     words = F.col("words")
@@ -72,10 +79,11 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "d
     plain = F.trim(F.lower("text"), F.lit(" \t\r"))
     hashed = (_lines(docs, id_col, text_col).select("doc_id", "line", plain.alias("text"))
               .select("doc_id", "line", "text", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b")))
-    long_enough = (hashed.select("doc_id", "line", "a", "b", word_array(F.col("text")).alias("words"))
-                   .filter(F.size("words") >= min_words).withColumn("halves", _half_keys(words)))
+    filled = (hashed.select("doc_id", "line", "a", "b", _line_words(F.col("text")).alias("words"))
+              .filter(F.size("words") > 0)
+              .withColumn("halves", F.when(F.size("words") >= min_words, _half_keys(words))))
     folder = new_output_dir(docs.sparkSession, "distinct_lines")
-    (long_enough.groupBy("a", "b").agg(F.min(F.struct("doc_id", "line", "halves")).alias("kept"), F.count("*").alias("n"))
+    (filled.groupBy("a", "b").agg(F.min(F.struct("doc_id", "line", "halves")).alias("kept"), F.count("*").alias("n"))
      .select("a", "b", "n", "kept.*").write.parquet(folder))
     first = docs.sparkSession.read.parquet(folder)
 
@@ -94,7 +102,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "d
             .select("doc_id", "line", F.lower("text").alias("text")).distinct())
     folder = new_output_dir(docs.sparkSession, "similar_lines")
     near.write.parquet(folder)
-    near = docs.sparkSession.read.parquet(folder).select("doc_id", "line", word_array(F.col("text")).alias("words"))
+    near = docs.sparkSession.read.parquet(folder).select("doc_id", "line", _line_words(F.col("text")).alias("words"))
     # A mark before the first and after the last word gives every word two neighbours.
     edge = F.array(F.lit(0).cast("long"))
     keyed = (near.select("doc_id", "line", F.concat(edge, F.transform(words, lambda w: F.xxhash64(w)), edge).alias("h"))

@@ -66,16 +66,23 @@ def test_repeated_lines_match_brute_force(spark):
             page.append(" ".join(line))
         texts.append("\n".join(page))
     every = [((d, i), line.lower().split()) for d, t in enumerate(texts) for i, line in enumerate((t or "").split("\n"))]
-    every = [(at, w) for at, w in every if len(w) >= lines.MIN_WORDS]
-    expected = {b for i, (b, w) in enumerate(every) if any(one_word_apart(v, w) for _, v in every[:i])}
+    every = [(at, w) for at, w in every if w]
+    expected = {b for i, (b, w) in enumerate(every) if any(
+        v == w or min(len(v), len(w)) >= lines.MIN_WORDS and one_word_apart(v, w) for _, v in every[:i])}
     docs = frame(spark, texts)
     repeats = lines.repeated_lines(docs)
     assert {(r.doc_id, r.line) for r in repeats.collect()} == expected
     left = {r.doc_id: r.text for r in lines.remove_lines(docs, repeats).collect()}
-    assert left[0] is None and left[1] == "" and left[3] == "short line\nshort line"
+    assert left[0] is None and left[1] == "" and left[3] == "short line"
     assert left.get(10, "") == "\n".join(x for i, x in enumerate(texts[10].split("\n")) if (10, i) not in expected)
 
 
+def test_short_lines_and_lines_without_blanks_are_compared(spark):
+    texts = ["Share\n\n今天的天气很好我们去公园\n}", "a b\nshare \n\n今天的天气很好我们去公园", "今天的天气很坏我们去公园\na c\n \n}"]
+    found = {(r.doc_id, r.line, r.kept_doc_id, r.kept_line, r.edits) for r in lines.repeated_lines(frame(spark, texts)).collect()}
+    assert found == {(1, 1, 0, 0, 0), (1, 3, 0, 2, 0), (2, 0, 0, 2, 1), (2, 3, 0, 3, 0)}
+
+
 PASSAGE = "The mill by the old road stands empty. Nobody has lived there for many years now. Birds nest in its roof."
 
 
