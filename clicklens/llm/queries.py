@@ -7,10 +7,15 @@ quality, toxic`` for some of them; ``pages`` holds raw web pages and
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.llm import benchmarks, jaccard, language, licenses, lines, mixing, quality, spans, toxicity, web_archives
+from clicklens.llm import (
+    benchmarks, collocations, filters, jaccard, language, licenses, lines, mixing, packing, quality, spans, toxicity,
+    web_archives)
 from clicklens.session import new_output_dir
 from clicklens.sources.tables import read_table
 
@@ -82,3 +87,25 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose five-word runs are at least 80 percent the same."""
     return jaccard.similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Every piece of every document in training sequences of 2048 tokens, with checksums of its tokens.
+
+    The tokenizer is a JSON file, by default the byte-level one in the folder
+    that the environment variable ``TOKENIZER_DIR`` names.
+    """
+    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = Path(path).read_text(encoding="utf-8")
+    return packing.piece_digests(packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest two- and three-word phrases of each language."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each source in every order, and what good and toxic text they cost or spare."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    return filters.order_report(filters.failed_filters(docs), labels)

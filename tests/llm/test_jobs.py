@@ -74,7 +74,8 @@ def test_damaged_archives_are_refused():
 
 JOBS = [queries.license_scan, queries.quality_rules, queries.source_mix, queries.archive_pages, queries.document_languages,
         queries.toxic_documents, queries.repeated_passages, queries.benchmark_leaks, queries.repeated_lines,
-        queries.near_duplicates, corpus_pipeline.run]
+        queries.near_duplicates, queries.filter_interactions, queries.packed_sequences, queries.phrase_collocations,
+        corpus_pipeline.run]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda f: f.__name__)
