@@ -30,7 +30,7 @@ MIN_COUNT = 10
 WITHIN_PERCENT = 50
 TOP = 2000
 SCALE = 1_000_000
-RUN_WORDS = 4_000_000
+RUN_WORDS = 1_500_000
 # Ranked apart before they are ranked together, so that no task ranks a whole language.
 RANK_GROUPS = 64
 
@@ -53,24 +53,39 @@ class Run:
         self.parts.append(np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words)))
         self.size += len(words)
 
-    def counts(self, max_words: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
-        """Distinct phrases of each length and how often each occurs; the empty phrase counts all words."""
+    def counts(self, max_words: int) -> Iterator[pa.RecordBatch]:
+        """Distinct phrases and how often each occurs; the empty phrase counts all words.
+
+        Those of ``max_words`` words stand with the phrase they extend: ``words``
+        holds what follows it, between blanks, and ``times`` how often each does.
+        """
         words, base = np.concatenate(self.parts), len(self.numbers)
         names = pa.array(self.numbers, pa.binary())
-        yield pa.array([b""], pa.binary()), np.array([np.count_nonzero(words)])
-        phrases, codes = pa.array([b""], pa.binary()), np.where(words > 0, 0, -1)
+        phrases, times = pa.array([b""], pa.binary()), np.array([np.count_nonzero(words)])
+        codes = np.where(words > 0, 0, -1)
         for length in range(1, max_words + 1):
             # ``codes`` numbers the phrase of ``length - 1`` words that starts at each place, -1 where none does.
             last = words[length - 1:]
             starts = np.flatnonzero((codes[:len(last)] >= 0) & (last > 0))
-            found, place, times = np.unique(codes[starts] * base + last[starts], return_inverse=True, return_counts=True)
-            if not len(found):
-                return
-            ends = names.take(pa.array(found % base))
-            phrases = ends if length == 1 else pc.binary_join_element_wise(phrases.take(pa.array(found // base)), ends, b" ")
-            codes = np.full(len(last), -1)
-            codes[starts] = place
-            yield phrases, times
+            found, place, n = np.unique(codes[starts] * base + last[starts], return_inverse=True, return_counts=True)
+            begins, ends = pa.array(found // base), names.take(pa.array(found % base))
+            if length < max_words:
+                yield from _batches(phrases, times)
+                phrases = ends if length == 1 else pc.binary_join_element_wise(phrases.take(begins), ends, b" ")
+                times, codes = n, np.full(len(last), -1)
+                codes[starts] = place
+            else:
+                edges = pa.array(np.searchsorted(found // base, np.arange(len(phrases) + 1)), pa.int32())
+                yield from _batches(phrases, times, pc.binary_join(pa.ListArray.from_arrays(edges, ends), b" "),
+                                    pa.ListArray.from_arrays(edges, pa.array(n)))
+
+
+def _batches(phrases: pa.Array, n: np.ndarray, words: pa.Array | None = None, times: pa.Array | None = None,
+             rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
+    words = pa.nulls(len(phrases), pa.binary()) if words is None else words
+    times = pa.nulls(len(phrases), pa.list_(pa.int64())) if times is None else times
+    table = pa.RecordBatch.from_arrays([phrases, pa.array(n), words, times], ["phrase", "n", "words", "times"])
+    return (table.slice(start, rows) for start in range(0, len(table), rows))
 
 
 def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT, text_col: str = "text",
@@ -85,9 +100,8 @@ def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
 
     def count_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(lang: str, run: Run) -> Iterator[pa.RecordBatch]:
-            for phrases, times in run.counts(max_words):
-                yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(phrases)), phrases, pa.array(times)],
-                                                 ["lang", "phrase", "n"])
+            for counted in run.counts(max_words):
+                yield counted.add_column(0, "lang", pa.repeat(lang, len(counted)))
 
         runs: dict[str, Run] = defaultdict(Run)
         for batch in batches:
@@ -101,10 +115,15 @@ def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
 
     texts = (docs.filter(F.length(text_col) > 0)
              .select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).cast("binary").alias("text")))
-    return (texts.mapInArrow(count_runs, "lang string, phrase binary, n long")
-            .groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    counted = texts.mapInArrow(count_runs, "lang string, phrase binary, n long, words binary, times array<long>")
+    # Phrases meet once, by their beginnings; those longer by a word are taken out of the lists behind the shuffle.
+    own = F.array(F.struct(F.lit("").alias("word"), F.col("n")))
+    longer = F.arrays_zip(F.split(F.col("words").cast("string"), " ").alias("word"), F.col("times").alias("n"))
+    return (counted.repartition("lang", "phrase")
+            .select("lang", "phrase", F.inline(F.when(F.size("times") > 0, F.concat(own, longer)).otherwise(own)))
+            .groupBy("lang", "phrase", "word").agg(F.sum("n").alias("n"))
             .filter((F.col("n") >= min_count) | (F.length("phrase") == 0))
-            .select("lang", F.col("phrase").cast("string").alias("phrase"), "n"))
+            .select("lang", F.concat_ws(" ", F.col("phrase").cast("string"), F.nullif("word", F.lit(""))).alias("phrase"), "n"))
 
 
 def collocations(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT,

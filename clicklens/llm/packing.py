@@ -17,7 +17,7 @@ import struct
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import batched, chain
+from itertools import batched, chain, count
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -33,23 +33,27 @@ OPEN_WINDOWS = 128
 END_ID = 1
 # Leftover tokens that one task merges.
 MERGE_TOKENS = 1 << 20
-CACHED_PARTS = 400_000
+CACHED_WORDS = 1_000_000
 
 ID_BYTES = 4
 COLUMNS = ("doc_id", "start", "doc_tokens", "ids", "sequence_id", "offset")
 SCHEMA = "doc_id long, start long, doc_tokens long, ids binary, sequence_id long, offset long"
 ARROW_SCHEMA = pa.schema([(name, pa.binary() if name == "ids" else pa.int64()) for name in COLUMNS])
 
-# One Latin word with the blank before it.  Neither what stands before the blank nor a mark behind the word joins it.
-_WORD = r" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+(?![^.,;:!?\s])"
-# Any other text is cut only behind a character that is not white space and before white space.
-_PARTS = re.compile(rf"{_WORD}|\s*\S+|\s+")
-_ONE_WORD = re.compile(_WORD)
+# The tokenizer never joins a character that is not white space with white space behind it.
+_PARTS = re.compile(r"\s*\S+|\s+")
 # Python counts these as white space, the tokenizer does not.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
+_PLAIN_WORD = re.compile(r" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+")
+_MARKS = frozenset(".,;:!?")
 
+# Byte-level vocabularies write visible bytes as themselves and number the others from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_others = count(256)
+_BYTE_NAMES = [chr(b if b in _VISIBLE else next(_others)) for b in range(256)]
 
-class Encoder:
+
+class Encoder(dict):
     """Token ids of texts as little-endian 32-bit numbers, with the ids of recent words kept.
 
     Made for byte-level tokenizers that split texts into words, numbers and
@@ -59,30 +63,34 @@ class Encoder:
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import ByteLevel
-
-        self.texts = Tokenizer.from_str(tokenizer)
-        self.texts.encode_special_tokens = True
-        # A single word needs no splitting, which takes a third of the time.
-        self.words = Tokenizer.from_str(tokenizer)
-        self.words.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
-        self.known: dict[str, bytes] = {}
 
-    def _learn(self, parts: set[str]) -> None:
-        words = {part for part in parts if _ONE_WORD.fullmatch(part)}
-        for tokenizer, new in ((self.words, list(words)), (self.texts, list(parts - words))):
-            found = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((part, _packed(e.ids)) for part, e in zip(new, found, strict=True))
+        super().__init__()
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+
+    def encode(self, text: str) -> bytes:
+        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def __missing__(self, part: str) -> bytes:
+        if _PLAIN_WORD.fullmatch(part):
+            # One word needs no splitting and goes straight to the model.
+            name = (part.replace(" ", _BYTE_NAMES[32]) if part.isascii()
+                    else "".join(map(_BYTE_NAMES.__getitem__, part.encode())))
+            ids = _packed([token.id for token in self.model.tokenize(name)])
+        elif part[-1] in _MARKS and _PLAIN_WORD.fullmatch(part, 0, len(part) - 1):
+            return self[part[:-1]] + self[part[-1]]
+        else:
+            ids = self.encode(part)
+        self[part] = ids
+        return ids
 
     def ids(self, text: str) -> bytes:
-        if _SEPARATORS.search(text):
-            return _packed(self.texts.encode(text, add_special_tokens=False).ids)
-        parts = _PARTS.findall(text)
-        if len(self.known) > CACHED_PARTS:
-            self.known = {}
-        if new := set(parts).difference(self.known):
-            self._learn(new)
-        return b"".join(map(self.known.__getitem__, parts))
+        if any(c in text for c in _SEPARATORS):
+            return self.encode(text)
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, _PARTS.findall(text)))
 
 
 def _packed(ids: list[int]) -> bytes:

@@ -81,7 +81,7 @@ def test_ids_equal_those_of_the_whole_text(tokenizer):
              "<|endoftext|>", "՘", "×"]
     for _ in range(3000):
         text = "".join(rng.choices(signs, k=12))
-        assert encoder.ids(text) == packing._packed(encoder.texts.encode(text, add_special_tokens=False).ids), repr(text)
+        assert encoder.ids(text) == encoder.encode(text), repr(text)
 
 
 @pytest.mark.parametrize("merge_tokens", [3000, 1 << 20])
@@ -91,7 +91,7 @@ def test_sequences_give_every_document_back(spark, tokenizer, monkeypatch, merge
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] + [(None, "no id", "x")],
                                  "doc_id long, text string, ids string").repartition(3)
     pieces = packing.pack_documents(docs, tokenizer, window=256, open_windows=4)
-    encoder = packing.Encoder(tokenizer).texts
+    encoder = packing.Encoder(tokenizer).tokenizer
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     digests = {(r.doc_id, r.start): r for r in packing.piece_digests(pieces).collect()}
     for r in pieces.collect():
