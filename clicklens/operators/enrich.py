@@ -61,15 +61,15 @@ def click_time(clicks: DataFrame, articles: DataFrame) -> DataFrame:
                     click_epoch(F.col("published_at"), F.col("age_seconds")).alias("clicked_at")))
 
 
-def with_channel_code(clicks: DataFrame, site: str) -> DataFrame:
-    """Click columns plus the channel code, computed on the click side.
+def with_channel_code(clicks: DataFrame, site: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Click columns (and those named in ``keep``) plus the channel code, computed on the click side.
 
     The channel depends on the referrer only, so it is computed before the
     join: a report that needs the channel but not the referrer then shuffles
     one small integer per click instead of the referrer text (column pruning
     drops the referrer from the exchange).
     """
-    return clicks.select(*schemas.CLICK_COLUMNS, channel_code("referrer", site).alias(CODE))
+    return clicks.select(*keep, *schemas.CLICK_COLUMNS, channel_code("referrer", site).alias(CODE))
 
 
 def derived_fields(clicked_at: Column, midnight: str = "Night",
@@ -87,24 +87,24 @@ def derived_fields(clicked_at: Column, midnight: str = "Night",
 
 
 def enrich_clicks(clicks: DataFrame, articles: DataFrame, site: str,
-                  midnight: str = "Night", month_base: int = 1) -> DataFrame:
+                  midnight: str = "Night", month_base: int = 1, keep: tuple[str, ...] = ()) -> DataFrame:
     """The enriched click table: one row per click and article row.
 
-    Columns: the four click columns, ``clicked_at``, UTC ``year``, ``month``
+    Columns: those of the click side named in ``keep``, the four click columns, ``clicked_at``, UTC ``year``, ``month``
     (1 to 12, or 0 to 11 with ``month_base=0``), ``day``, ``daypart`` and the
     four 0/1 channel flags.  Calendar fields and daypart are NULL when
     ``clicked_at`` is.
     """
     published = articles.select("article_id", "published_at")
-    timed = (with_channel_code(clicks, site).join(published, "article_id", "inner")
-             .select(*schemas.CLICK_COLUMNS, CODE,
+    timed = (with_channel_code(clicks, site, keep).join(published, "article_id", "inner")
+             .select(*keep, *schemas.CLICK_COLUMNS, CODE,
                      click_epoch(F.col("published_at"), F.col("age_seconds")).alias("clicked_at")))
-    return timed.select(*schemas.CLICK_COLUMNS, "clicked_at",
+    return timed.select(*keep, *schemas.CLICK_COLUMNS, "clicked_at",
                         *derived_fields(F.col("clicked_at"), midnight, month_base))
 
 
-def article_weights(articles: DataFrame) -> DataFrame:
-    """One row per ``(article_id, published_at)`` with the number of article rows.
+def article_weights(articles: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``(article_id, published_at)`` and ``columns`` with the number of article rows.
 
     The aggregate is deliberately keyed by both columns, so the join on
     ``article_id`` gets its own exchange on this (small) side.  Adaptive
@@ -112,7 +112,7 @@ def article_weights(articles: DataFrame) -> DataFrame:
     inputs are shuffles it planned itself; an aggregate already partitioned by
     ``article_id`` would block the split of the hot article's clicks.
     """
-    return (articles.groupBy("article_id", "published_at")
+    return (articles.groupBy("article_id", "published_at", *columns)
             .agg(F.count(F.lit(1)).alias(WEIGHT)))
 
 
@@ -122,19 +122,21 @@ def article_multiplicity(articles: DataFrame) -> DataFrame:
 
 
 def enrich_clicks_weighted(clicks: DataFrame, articles: DataFrame, site: str,
-                           midnight: str = "Night", month_base: int = 1) -> DataFrame:
+                           midnight: str = "Night", month_base: int = 1,
+                           article_columns: tuple[str, ...] = ()) -> DataFrame:
     """The enriched click table in weighted form (see the module notes).
 
     Each row stands for ``weight`` identical rows of ``enrich_clicks``; counts
-    are ``sum(weight)``, distinct counts are unchanged.
+    are ``sum(weight)``, distinct counts are unchanged.  ``article_columns``,
+    such as the section, are carried over from the article row.
     """
-    timed = (with_channel_code(clicks, site).join(article_weights(articles), "article_id", "inner")
+    timed = (with_channel_code(clicks, site).join(article_weights(articles, *article_columns), "article_id", "inner")
              .select(*schemas.CLICK_COLUMNS, CODE,
                      click_epoch(F.col("published_at"), F.col("age_seconds")).alias("clicked_at"),
-                     WEIGHT))
+                     WEIGHT, *article_columns))
     return timed.select(*schemas.CLICK_COLUMNS, "clicked_at",
                         *derived_fields(F.col("clicked_at"), midnight, month_base),
-                        WEIGHT)
+                        WEIGHT, *article_columns)
 
 
 def known_clicks(clicks: DataFrame, articles: DataFrame) -> DataFrame:

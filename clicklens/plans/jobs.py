@@ -16,6 +16,8 @@ from clicklens import schemas
 from clicklens.operators import enrich as E
 from clicklens.operators import features as M
 from clicklens.operators import quality as Q
+from clicklens.operators import readers as V
+from clicklens.operators import recommend as C
 from clicklens.operators import reports as R
 from clicklens.operators import sessions as S
 from clicklens.operators import traffic as T
@@ -345,6 +347,51 @@ def top_articles_per_section(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.top_articles_per_section(articles, clicks, site.TOP_ARTICLES_PER_SECTION)
 
 
+# -- readers ----------------------------------------------------------------------------
+
+def reader_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reader's visits: when, how they arrived and what they read."""
+    return V.reader_visits(_weighted(spark, data_dir))
+
+
+def reader_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each reader reads, when, and how they arrive."""
+    articles, clicks = _tables(spark, data_dir)
+    return V.reader_characteristics(
+        E.enrich_clicks_weighted(clicks, articles, site.SITE_HOST, article_columns=("section",)))
+
+
+def reader_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the readers who first came in a month return in later ones."""
+    return V.reader_retention(_weighted(spark, data_dir))
+
+
+def most_read_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten articles with the most readers in the 24 hours before every full hour."""
+    return V.most_read_lists(_weighted(spark, data_dir))
+
+
+def _recommended(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Recommendations learned without the article each reader met last, and their measure."""
+    out = new_output_dir(spark, "recommendations")
+    sinks.write_table(C.hide_last_reads(C.article_reads(_weighted(spark, data_dir))), f"{out}/reads")
+    reads = spark.read.parquet(f"{out}/reads")
+    sinks.write_table(C.recommend(reads.where("NOT hidden")), f"{out}/articles")
+    recommended = spark.read.parquet(f"{out}/articles")
+    sinks.write_table(C.hit_report(recommended, reads), f"{out}/hits")
+    return recommended, spark.read.parquet(f"{out}/hits")
+
+
+def recommend_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unread articles for every reader; the share of hits is stored beside them (``recommendation_hits``)."""
+    return _recommended(spark, data_dir)[0]
+
+
+def recommendation_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the recommendations hold the article a reader met last, beside the most clicked articles."""
+    return _recommended(spark, data_dir)[1]
+
+
 # -- articles ---------------------------------------------------------------------------
 
 def views_by_publish_daypart(spark: SparkSession, data_dir: str) -> DataFrame:
