@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from clicklens import schemas
 from clicklens.plans import site
 from clicklens.session import new_output_dir
-from clicklens.sources.tables import read_articles
+from clicklens.sources import ingest as I
+from clicklens.sources.tables import read_articles, read_table
+from clicklens.streaming import arrivals
 from clicklens.streaming import clicks as SC
 
 
@@ -55,3 +57,12 @@ def stream_hourly_channel_counts(spark: SparkSession, data_dir: str, target: str
     SC.start_totals(clicks, lambda batch: SC.batch_hourly_channels(batch, articles, site.SITE_HOST),
                     f"{out}/table", f"{out}/checkpoint").awaitTermination()
     return SC.total_rows(spark, f"{out}/table", ("hour_start", "channel"), ("clicks",))
+
+
+def restate_daily_traffic(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load the click files that have arrived and restate the daily totals that their clicks change."""
+    out = target or new_output_dir(spark, "daily_restatements")
+    clicks = I.good_rows(I.parse_click_lines(read_table(spark, data_dir, "click_lines")),
+                         I.CLICK_INGEST_COLUMNS + ("received_at",))
+    records = I.good_rows(I.parse_article_lines(read_table(spark, data_dir, "article_lines")), I.ARTICLE_INGEST_COLUMNS)
+    return arrivals.load_arrivals(clicks, I.latest_per_article(records), out)

@@ -33,14 +33,32 @@ COMMITS = "_commits"
 VERSION = "version"
 
 
-def _committed(spark: SparkSession, table_path: str, version: int | None = None) -> tuple[int, str] | None:
-    """Number and folder of a committed version, the greatest by default; None when there is none."""
+def write_commit(spark: SparkSession, table_path: str, name: str, entry: str) -> None:
+    """Record that something was written whole: one line in a file of its own."""
+    spark.createDataFrame([(entry,)], "value string").coalesce(1).write.text(f"{table_path}/{COMMITS}/{name}")
+
+
+def _commit_lines(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """Everything recorded for a table; None when there is nothing yet."""
     try:
-        commits = spark.read.option("recursiveFileLookup", "true").text(f"{table_path}/{COMMITS}")
+        return spark.read.option("recursiveFileLookup", "true").text(f"{table_path}/{COMMITS}")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
+
+
+def read_commits(spark: SparkSession, table_path: str) -> list[str]:
+    """The recorded entries, one per write, in order of their text."""
+    lines = _commit_lines(spark, table_path)
+    return [] if lines is None else sorted(row.value for row in lines.collect())
+
+
+def _committed(spark: SparkSession, table_path: str, version: int | None = None) -> tuple[int, str] | None:
+    """Number and folder of a committed version, the greatest by default; None when there is none."""
+    commits = _commit_lines(spark, table_path)
+    if commits is None:
+        return None
     parts = F.split("value", " ")
     commits = commits.select(parts[0].cast("int").alias("version"), parts[1].alias("folder"))
     if version is not None:
@@ -76,6 +94,7 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, table_path: str,
     it in ``_commits``; readers take the greatest committed version.  Nothing
     is overwritten or deleted, so a merge that fails at any point leaves the
     previous version in place and does not stand in the way of the next merge.
+    One writer at a time: of two merges at once, only one would be kept.
     """
     current = _committed(spark, table_path)
     combined = updates
@@ -88,6 +107,5 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, table_path: str,
     version = 1 if current is None else current[0] + 1
     folder = f"{VERSION}={version}-{uuid.uuid4().hex[:12]}"
     merged.write.parquet(f"{table_path}/{folder}")
-    spark.createDataFrame([(f"{version} {folder}",)], "value string").coalesce(1) \
-        .write.text(f"{table_path}/{COMMITS}/{folder}")
+    write_commit(spark, table_path, folder, f"{version} {folder}")
     return spark.read.parquet(f"{table_path}/{folder}")
