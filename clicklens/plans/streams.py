@@ -45,7 +45,7 @@ def stream_session_profiles(spark: SparkSession, data_dir: str, target: str | No
     clicks = SC.read_table_stream(spark, data_dir, "click_log", schemas.CLICKS)
     articles = read_articles(spark, data_dir)
     SC.start_totals(clicks, lambda batch: SC.batch_profiles(batch, articles, site.SITE_HOST),
-                    f"{out}/table", f"{out}/checkpoint").awaitTermination()
+                    f"{out}/table", f"{out}/checkpoint", keys=("session_id",)).awaitTermination()
     return SC.total_rows(spark, f"{out}/table", ("session_id",), SC.PROFILE_VALUES)
 
 
@@ -55,7 +55,7 @@ def stream_hourly_channel_counts(spark: SparkSession, data_dir: str, target: str
     clicks = SC.read_table_stream(spark, data_dir, "click_log", schemas.CLICKS)
     articles = read_articles(spark, data_dir)
     SC.start_totals(clicks, lambda batch: SC.batch_hourly_channels(batch, articles, site.SITE_HOST),
-                    f"{out}/table", f"{out}/checkpoint").awaitTermination()
+                    f"{out}/table", f"{out}/checkpoint", keys=("hour_start", "channel")).awaitTermination()
     return SC.total_rows(spark, f"{out}/table", ("hour_start", "channel"), ("clicks",))
 
 

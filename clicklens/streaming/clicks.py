@@ -9,7 +9,10 @@ losing or repeating a click:
 * running totals aggregate every micro-batch by itself and append the result
   under ``batch_id=<id>``; the current value of a group is the sum over the
   batches (``total_rows``).  A batch replayed after a failure writes the same
-  rows again, and they count once.
+  rows again, and they count once.  Every few batches are merged into one
+  summary, so a read takes few summaries however long the stream has run;
+* text files are parsed batch by batch into a folder each, which counts once it
+  is recorded as written whole.
 
 Nothing is overwritten or deleted by these sinks.  Totals need no state store
 and no watermark: a click that arrives months late still counts in its hour or
@@ -18,6 +21,7 @@ session, and each batch is planned adaptively, so a hot article is split.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +33,13 @@ from clicklens.functions.channel import channel_from_flags
 from clicklens.operators import enrich as E
 from clicklens.operators import reports as R
 from clicklens.sources import ingest as I
-from clicklens.sources.tables import table_path
+from clicklens.sources.sinks import read_commits, write_commit
+from clicklens.sources.tables import line_blocks, number_lines, table_path
 
 BATCH_ID = "batch_id"
+# Merged summaries lie beside the batches, in a folder that readers of the table skip.
+MERGED = "_merged"
+MERGE_EVERY = 8
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema,
@@ -56,8 +64,8 @@ def read_line_files_stream(spark: SparkSession, landing_dir: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw text files landing in a folder, as ``file_name, line_no, line`` rows.
 
-    Files are taken oldest first; each file is read whole so its lines keep
-    their numbers.
+    Files are taken oldest first; each file is held as one string so its lines
+    keep their numbers.  For large files, see ``start_text_ingest``.
     """
     reader = spark.readStream.format("text").option("wholetext", True)
     if max_files_per_trigger:
@@ -113,29 +121,93 @@ def start_click_ingest(lines: DataFrame, table: str, quarantine: str, checkpoint
             for rows, path, name in outputs]
 
 
+def start_text_ingest(spark: SparkSession, landing_dir: str, table: str, checkpoint: str, available_now: bool = True,
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Parse click log files of any size as they land; read the result with ``ingested_clicks``.
+
+    A file always arrives in one batch, but is read in blocks by several tasks.
+    """
+    reader = spark.readStream.format("text").option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+
+    def write_batch(blocks: DataFrame, batch_id: int) -> None:
+        folder = f"batch-{batch_id}-{uuid.uuid4().hex}"
+        parsed = I.parse_click_lines(number_lines(blocks))
+        parsed.withColumn("line", F.when(~F.col("is_good"), F.col("line"))).write.parquet(f"{table}/{folder}")
+        write_commit(spark, table, folder, f"{batch_id} {folder}")
+
+    return _start(line_blocks(reader.load(landing_dir)).writeStream.foreachBatch(write_batch), checkpoint, available_now)
+
+
+def ingested_clicks(spark: SparkSession, table: str) -> tuple[DataFrame, DataFrame]:
+    """Typed clicks and bad lines of all batches that ``start_text_ingest`` wrote, a replayed batch once."""
+    folders = dict(entry.split(" ") for entry in read_commits(spark, table))
+    if not folders:
+        raise FileNotFoundError(f"no finished batch in {table}")
+    rows = spark.read.parquet(*[f"{table}/{folder}" for folder in folders.values()])
+    return (rows.where(F.col("is_good")).select(*I.CLICK_INGEST_COLUMNS),
+            rows.where(~F.col("is_good")).select(*I.QUARANTINE_COLUMNS))
+
+
 # -- running aggregations ---------------------------------------------------------------
 
-def batch_totals(summarize: Callable[[DataFrame], DataFrame], table: str) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` writer: append a batch's summary under ``batch_id=<id>``."""
+def _total(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in rows.columns if c not in keys])
+
+
+def _summaries(spark: SparkSession, table: str, keys: tuple[str, ...], first: int = 0, last: int | None = None) -> DataFrame:
+    """Few summaries that together hold the batches from ``first`` to ``last`` once: merged ones, then single ones."""
+    widest: dict[int, tuple[int, str]] = {}
+    for entry in read_commits(spark, table):
+        start, end, folder = entry.split(" ")
+        if last is None or int(end) <= last:
+            widest[int(start)] = max(widest.get(int(start), (-1, "")), (int(end), folder))
+    merged = []
+    while first in widest:
+        end, folder = widest[first]
+        merged.append(f"{table}/{MERGED}/{folder}")
+        first = end + 1
+    batches = spark.read.parquet(table).where(F.col(BATCH_ID) >= first)
+    if last is not None:
+        batches = batches.where(F.col(BATCH_ID) <= last)
+    values = [c for c in batches.columns if c not in (BATCH_ID, *keys)]
+    # A replayed batch has equal rows twice.
+    once = batches.groupBy(BATCH_ID, *keys).agg(F.max(F.struct(*values)).alias("_v")).select(*keys, "_v.*")
+    return once.unionByName(spark.read.parquet(*merged)) if merged else once
+
+
+def batch_totals(summarize: Callable[[DataFrame], DataFrame], table: str,
+                 keys: tuple[str, ...] = ()) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` writer: append a batch's summary under ``batch_id=<id>``.
+
+    With the summary's ``keys`` given, every ``MERGE_EVERY`` batches are merged
+    into one summary, every ``MERGE_EVERY`` of these into a larger one, and so on.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         (summarize(batch).withColumn(BATCH_ID, F.lit(batch_id)).write.mode("append")
          .partitionBy(BATCH_ID).parquet(table))
+        size = MERGE_EVERY
+        while keys and (batch_id + 1) % size == 0:
+            first, folder = batch_id + 1 - size, uuid.uuid4().hex
+            _total(_summaries(spark, table, keys, first, batch_id), keys).write.parquet(f"{table}/{MERGED}/{folder}")
+            write_commit(spark, table, folder, f"{first} {batch_id} {folder}")
+            size *= MERGE_EVERY
 
     return write_batch
 
 
 def start_totals(clicks: DataFrame, summarize: Callable[[DataFrame], DataFrame], table: str, checkpoint: str,
-                 available_now: bool = True) -> StreamingQuery:
-    """Append the summary of each micro-batch of a click stream to ``table``."""
-    return _start(clicks.writeStream.foreachBatch(batch_totals(summarize, table)), checkpoint, available_now)
+                 available_now: bool = True, keys: tuple[str, ...] = ()) -> StreamingQuery:
+    """Append the summary of each micro-batch of a click stream to ``table`` (see ``batch_totals``)."""
+    return _start(clicks.writeStream.foreachBatch(batch_totals(summarize, table, keys)), checkpoint, available_now)
 
 
 def total_rows(spark: SparkSession, table: str, keys: tuple[str, ...], values: tuple[str, ...]) -> DataFrame:
     """The totals of every group over all batches written by ``start_totals``."""
-    once = (spark.read.parquet(table).groupBy(BATCH_ID, *keys)
-            .agg(F.max(F.struct(*values)).alias("_v")).select(*keys, "_v.*"))
-    return once.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+    return _total(_summaries(spark, table, keys).select(*keys, *values), keys)
 
 
 def batch_profiles(clicks: DataFrame, articles: DataFrame, site: str) -> DataFrame:

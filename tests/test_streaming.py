@@ -156,3 +156,42 @@ def test_jobs_continue_their_target(spark, scratch):
     batch = E.enrich_clicks(clicks, articles, site.SITE_HOST)
     for job, report in jobs.items():
         assert as_multiset(got[job].collect()) == as_multiset(report(batch).collect()), job.__name__
+
+
+def test_totals_of_many_batches_are_read_from_few_summaries(spark, scratch, monkeypatch):
+    monkeypatch.setattr(SC, "MERGE_EVERY", 3)
+    schema, expected = "key string, clicks long", {}
+    write = SC.batch_totals(lambda batch: batch, scratch, keys=("key",))
+    for i in range(20):
+        rows = [("a", 1), (None, i), (f"k{i % 2}", 10 * i)]
+        for key, n in rows:
+            expected[key] = expected.get(key, 0) + n
+        for _ in range(2 if i in (4, 8, 18) else 1):  # some batches are replayed, one of them after its merge
+            write(spark.createDataFrame(rows, schema), i)
+        total = SC.total_rows(spark, scratch, ("key",), ("clicks",))
+        assert dict(map(tuple, total.collect())) == expected
+    # Batches 0-8, 9-17, 18 and 19.
+    assert len({f.rsplit("/", 1)[0] for f in SC._summaries(spark, scratch, ("key",)).inputFiles() if "_merged" in f}) == 2
+
+
+def test_files_larger_than_a_block_keep_their_line_numbers(spark, scratch):
+    landing, table = os.path.join(scratch, "landing"), os.path.join(scratch, "t")
+    os.makedirs(landing)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        expected = set()
+        for k, lines in enumerate((700, 1, 3000)):
+            with open(os.path.join(landing, f"log{k}.txt"), "w", newline="") as file:
+                file.write("header\n")
+                for n in range(2, lines + 2):  # made-up lines, some blank, some bad
+                    bad = n % 10 == 0
+                    file.write("\r\n" if n % 7 == 0 else f"{'x' if bad else n} s{n} {k} .\r\n")
+                    if n % 7:
+                        expected.add((f"log{k}.txt", n, not bad))
+            SC.start_text_ingest(spark, landing, table, os.path.join(scratch, "cp")).awaitTermination()
+        good, bad = SC.ingested_clicks(spark, table)
+        found = [(r.file_name, r.line_no, True) for r in good.collect()] + [(r.file_name, r.line_no, False) for r in bad.collect()]
+        assert len(found) == len(expected) and set(found) == expected
+        assert good.where("article_id <> line_no").count() == 0
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
