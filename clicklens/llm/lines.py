@@ -16,13 +16,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.llm.texts import word_array
+from clicklens.llm.texts import WHITE_SPACE, word_array
 from clicklens.session import new_output_dir
 
 # In shorter lines, one word is too much of the line for a near match; exact repeats have no minimum.
 MIN_WORDS = 6
-# Scripts written without blanks: each character counts as a word.
+# Scripts written without blanks: each character counts as a word.  All of them lie in this range.
 _UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+_UNSPACED_RANGE = r"[\x{E00}-\x{10FFFF}]"
+RUN = 256
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -30,31 +32,54 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         F.col(id_col).alias("doc_id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("line", "text"))
 
 
-def _line_words(text: Column) -> Column:
-    return word_array(F.when(F.length(text) < F.octet_length(text), F.regexp_replace(text, _UNSPACED, " $1 ")).otherwise(text))
+def _spaced(text: Column) -> Column:
+    """The words of a line with single blanks between them and none outside."""
+    words = F.when((F.length(text) < F.octet_length(text)) & text.rlike(_UNSPACED_RANGE),
+                   F.regexp_replace(text, _UNSPACED, " $1 ")).otherwise(text)
+    for other in "\t\x0b\x0c\r":
+        words = F.replace(words, F.lit(other), F.lit(" "))
+    return F.trim(F.when(words.contains("  "), F.regexp_replace(words, " +", " ")).otherwise(words))
 
 
-def _half_keys(words: Column) -> Column:
-    """Hashes of the first and last half of a line, at its own and at one less word's length."""
-    n = F.size(words)
-    sizes = F.array_distinct(F.array(F.floor(n / 2).cast("int"), F.floor((n - 1) / 2).cast("int")))
-    return F.concat(F.transform(sizes, lambda k: F.xxhash64(F.lit("first"), F.slice(words, F.lit(1), k))),
-                    F.transform(sizes, lambda k: F.xxhash64(F.lit("last"), F.slice(words, n - k + 1, k))))
+def _half_keys(words: Column, n: Column) -> Column:
+    """Hashes of the first and last half of a line of ``n`` words, at its own and at one less word's length."""
+    part = lambda k: F.call_function("substring_index", words, F.lit(" "), k.cast("int"))
+    return F.array_distinct(F.array(*[
+        F.xxhash64(F.lit(side), part(sign * F.floor((n - less) / 2)))
+        for side, sign in (("first", 1), ("last", -1)) for less in (0, 1)]))
 
 
-def _variants(hashes: Column, joints: Column, whole: Column) -> Column:
+def _running(values: Column, start: Column) -> Column:
+    """``start`` combined with the values up to each place."""
+    return F.aggregate(values, F.struct(F.array().cast("array<long>").alias("all"), start.alias("last")),
+                       lambda s, v: F.struct(F.array_append(s["all"], s["last"].bitwiseXOR(v)).alias("all"),
+                                             s["last"].bitwiseXOR(v).alias("last")), lambda s: s["all"])
+
+
+def _combined(values: Column) -> Column:
+    """The combination of the values up to each place, in runs so that the effort stays near the line's length."""
+    zero = F.lit(0).cast("long")
+    runs = F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / RUN).cast("int")),
+                       lambda r: F.slice(values, r * RUN + 1, F.lit(RUN)))
+    ends = _running(F.transform(runs, lambda run: F.aggregate(run, zero, lambda x, v: x.bitwiseXOR(v))), zero)
+    return F.flatten(F.transform(runs, lambda run, r: _running(run, F.when(r > 0, F.get(ends, r - 1)).otherwise(zero))))
+
+
+def _variants(here: Column, moved: Column) -> Column:
     """Keys of a line: itself (``w``), each version less one word (``d``), and those with the gap's place (``s``).
 
-    A line's hash combines the hashes of neighbouring words, so leaving out a
-    word changes three of them whatever the length of the line.
+    A key combines every word's hash with its place, so equal keys mean equal
+    words in equal order.  ``here`` combines the words up to each place, and
+    ``moved`` does with every word one place further to the front.
     """
-    less = lambda i: (whole.bitwiseXOR(F.get(joints, i)).bitwiseXOR(F.get(joints, i + 1))
-                      .bitwiseXOR(F.xxhash64(F.get(hashes, i - 1), F.get(hashes, i + 1))))
+    n = F.size(here)
+    less = lambda i: (F.when(i > 1, F.get(here, i - 2)).otherwise(F.lit(0).cast("long"))
+                      .bitwiseXOR(F.get(moved, n - 1)).bitwiseXOR(F.get(moved, i - 1)))
     key = lambda kind, cut, value: F.struct(F.lit(kind).alias("kind"), cut.cast("int").alias("cut"), value.alias("key"))
-    places = F.sequence(F.lit(1), F.size(hashes) - 2)
-    return F.concat(F.array(key("w", F.lit(0), whole)),
-                    F.transform(places, lambda i: key("d", i, less(i))),
-                    F.transform(places, lambda i: key("s", i, F.xxhash64(i, less(i)))))
+    shorter = F.transform(F.sequence(F.lit(1), n), lambda i: F.struct(i.alias("i"), less(i).alias("key")))
+    return F.concat(F.array(key("w", F.lit(0), F.get(here, n - 1))),
+                    F.transform(shorter, lambda v: key("d", v.i, v.key)),
+                    F.transform(shorter, lambda v: key("s", v.i, F.xxhash64(v.i, v.key))))
 
 
 def _without(words: Column, cut: Column) -> Column:
@@ -76,12 +101,14 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "d
     """
     words = F.col("words")
     place = F.struct("doc_id", "line")
-    plain = F.trim(F.lower("text"), F.lit(" \t\r"))
-    hashed = (_lines(docs, id_col, text_col).select("doc_id", "line", plain.alias("text"))
+    plain = F.trim(F.lower("text"), F.lit(WHITE_SPACE))
+    hashed = (_lines(docs, id_col, text_col).filter(F.length(F.trim("text", F.lit(WHITE_SPACE))) > 0)
+              .select("doc_id", "line", plain.alias("text"))
               .select("doc_id", "line", "text", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b")))
-    filled = (hashed.select("doc_id", "line", "a", "b", _line_words(F.col("text")).alias("words"))
-              .filter(F.size("words") > 0)
-              .withColumn("halves", F.when(F.size("words") >= min_words, _half_keys(words))))
+    n = F.length("words") - F.length(F.replace(words, F.lit(" "), F.lit(""))) + 1
+    filled = (hashed.select("doc_id", "line", "a", "b", _spaced(F.col("text")).alias("words"))
+              .select("doc_id", "line", "a", "b", "words", n.alias("n"))
+              .select("doc_id", "line", "a", "b", F.when(F.col("n") >= min_words, _half_keys(words, F.col("n"))).alias("halves")))
     folder = new_output_dir(docs.sparkSession, "distinct_lines")
     (filled.groupBy("a", "b").agg(F.min(F.struct("doc_id", "line", "halves")).alias("kept"), F.count("*").alias("n"))
      .select("a", "b", "n", "kept.*").write.parquet(folder))
@@ -102,14 +129,10 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "d
             .select("doc_id", "line", F.lower("text").alias("text")).distinct())
     folder = new_output_dir(docs.sparkSession, "similar_lines")
     near.write.parquet(folder)
-    near = docs.sparkSession.read.parquet(folder).select("doc_id", "line", _line_words(F.col("text")).alias("words"))
-    # A mark before the first and after the last word gives every word two neighbours.
-    edge = F.array(F.lit(0).cast("long"))
-    keyed = (near.select("doc_id", "line", F.concat(edge, F.transform(words, lambda w: F.xxhash64(w)), edge).alias("h"))
-             .select("*", F.transform("h", lambda h, i: F.xxhash64(F.get("h", i - 1), h)).alias("joints")))
-    keyed = keyed.withColumn("joints", F.concat(edge, F.slice("joints", F.lit(2), F.size("joints"))))
-    keyed = keyed.withColumn("whole", F.aggregate("joints", F.lit(0).cast("long"), lambda x, j: x.bitwiseXOR(j)))
-    keys = (keyed.select("doc_id", "line", F.explode(_variants(F.col("h"), F.col("joints"), F.col("whole"))).alias("v"))
+    near = docs.sparkSession.read.parquet(folder).select("doc_id", "line", F.split(_spaced(F.col("text")), " ").alias("words"))
+    at = lambda shift: F.transform("words", lambda w, i: F.xxhash64(w, i - shift))
+    keys = (near.select("doc_id", "line", _combined(at(0)).alias("here"), _combined(at(1)).alias("moved"))
+            .select("doc_id", "line", F.explode(_variants(F.col("here"), F.col("moved"))).alias("v"))
             .select("doc_id", "line", "v.*"))
     earliest = lambda kind: F.min(F.when(F.col("kind") == kind, F.struct("doc_id", "line", "cut"))).alias(kind)
     groups = (keys.groupBy("key").agg(F.count("*").alias("n"), earliest("w"), earliest("d"), earliest("s"))

@@ -77,6 +77,17 @@ def test_repeated_lines_match_brute_force(spark):
     assert left.get(10, "") == "\n".join(x for i, x in enumerate(texts[10].split("\n")) if (10, i) not in expected)
 
 
+def test_lines_of_repeated_words_match_brute_force(spark):
+    rng = random.Random(11)
+    rows = [[rng.choice("000015") for _ in range(rng.choice([6, 7, 8, 9]))] for _ in range(300)]
+    rows += [["ka", "lo"] * 700, ["ka", "lo"] * 400 + ["mi"] + ["ka", "lo"] * 300, ["x"] * 600, ["x"] * 601]
+    rng.shuffle(rows)
+    expected = {i for i, w in enumerate(rows) if any(v == w or one_word_apart(v, w) for v in rows[:i])}
+    found = lines.repeated_lines(frame(spark, [rng.choice([" ", "  ", "\t"]).join(w) for w in rows])).collect()
+    assert {r.doc_id for r in found} == expected
+    assert all(rows[r.doc_id] == rows[r.kept_doc_id] or one_word_apart(rows[r.doc_id], rows[r.kept_doc_id]) for r in found)
+
+
 def test_short_lines_and_lines_without_blanks_are_compared(spark):
     texts = ["Share\n\n今天的天气很好我们去公园\n}", "a b\nshare \n\n今天的天气很好我们去公园", "今天的天气很坏我们去公园\na c\n \n}"]
     found = {(r.doc_id, r.line, r.kept_doc_id, r.kept_line, r.edits) for r in lines.repeated_lines(frame(spark, texts)).collect()}
