@@ -1,27 +1,45 @@
 """Keep documents whose word n-grams look more like trusted text than like the raw corpus.
 
-Word n-grams (single words and pairs) are hashed into a fixed number of
-buckets.  Two multinomials over the buckets are counted, one from trusted
-documents and one from all documents.  A document's score is the mean, over
-its n-grams, of the log-likelihood ratio of the two; documents under a fixed
-threshold are rejected.  Plain counting rules run beside it.
+Word n-grams (single words and pairs) are hashed into buckets, whose number grows
+with the square root of the corpus.  Two multinomials over the buckets are
+counted over whole tables, one from trusted documents and one from all
+documents.  A document's score is the mean, over its n-grams, of the
+log-likelihood ratio of the two.
+
+The threshold is part of the fit: every second trusted document is left out of
+the counts, and documents that score far below these are rejected.  It thus
+moves with the ratios when the corpus grows.  Plain counting rules run beside it.
 """
 
 from __future__ import annotations
 
-import math
+from math import isqrt
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.llm.texts import WHITE_SPACE, characters_in, per_label_sample, without, word_array
+from clicklens.llm.texts import WHITE_SPACE, characters_in, without, word_array
+from clicklens.session import new_output_dir
 
-BUCKETS = 16384
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
-THRESHOLD = -0.06
-# Trusted documents are looked up by a broadcast list of at most this many ids.
-TRUSTED_LIMIT = 20000
+MIN_BUCKETS = 1 << 10
+# N-grams of the raw corpus that are mixed into the trusted ones, so that no ratio rests on a handful of them.
+PRIOR = 20_000
+# Rejected documents score so many standard deviations below trusted ones.
+DEVIATIONS = 3.0
+
+
+class QualityModel(NamedTuple):
+    """Log ratios of all buckets, comma-separated, and the least score to keep."""
+
+    ratios: str
+    threshold: float
+
+    @property
+    def buckets(self) -> int:
+        return self.ratios.count(",") + 1
 
 
 def _word_hashes(text: Column) -> Column:
@@ -33,58 +51,63 @@ def _joined(hashes: Column, apart: int) -> Column:
     return F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + apart)))
 
 
-def _bucket(value: Column) -> Column:
-    return F.pmod(value, F.lit(BUCKETS)).cast("int")
+def _bucket(value: Column, buckets: int) -> Column:
+    return F.pmod(value, F.lit(buckets)).cast("int")
 
 
 def _first(values: Column, n: Column) -> Column:
     return F.slice(values, F.lit(1), F.greatest(n, F.lit(0)))
 
 
-def likelihood_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
-                      text_col: str = "text") -> list[float]:
-    """Log ratio of trusted to raw n-gram probability, one value per bucket.
+def fit(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> QualityModel:
+    """Learn from all documents and the ids of trusted ones.
 
-    All documents are counted.  ``trusted`` holds ids of trusted documents and
-    is used up to ``TRUSTED_LIMIT`` rows.  Both counts are smoothed by the
-    other's distribution, so an empty table or no trusted document gives zeros.
+    Without trusted documents all ratios are 0 and nothing is rejected.  Repeated
+    ids in ``trusted`` count once; repeated rows of ``docs`` count each.
     """
-    ids = (per_label_sample(trusted.select(F.col(id_col).alias("_id"), F.lit(1).alias("_trusted"))
-                            .filter(F.col("_id").isNotNull()).distinct(), "_trusted", TRUSTED_LIMIT, "_id"))
+    spark = docs.sparkSession
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    buckets = max(MIN_BUCKETS, 1 << (isqrt(size) // 2).bit_length())
+    held_out = F.pmod(F.xxhash64("_id"), F.lit(2)) == 1
+    # Few ids are sent to every task; Spark joins a large table by shuffling.
+    ids = (trusted.select(F.col(id_col).alias("_id")).filter(F.col("_id").isNotNull()).distinct()
+           .withColumn("_held_out", held_out))
+    marked = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(ids, "_id", "left")
     words = F.col("words")
-    grams = (docs.select(F.col(id_col).alias("_id"), _word_hashes(F.col(text_col)).alias("words"))
-             .join(F.broadcast(ids), "_id", "left")
-             .select(F.col("_trusted").isNotNull().cast("long").alias("trusted"),
-                     F.explode(F.arrays_zip(words.alias("one"), F.slice(words, F.lit(2), F.size(words)).alias("next")))
+    grams = (marked.select((~F.coalesce("_held_out", F.lit(True))).cast("long").alias("trusted"), _word_hashes(F.col("text")).alias("words"))
+             .select("trusted", F.explode(F.arrays_zip(words.alias("one"), F.slice(words, F.lit(2), F.size(words)).alias("next")))
                      .alias("w"))
-             .select("trusted", _bucket(F.col("w.one")).alias("single"),
-                     F.when(F.col("w.next").isNotNull(), _bucket(F.xxhash64("w.one", "w.next"))).alias("pair")))
-    counts = (grams.groupingSets([["single"], ["pair"]], "single", "pair")
-              .agg(F.count("*").alias("raw"), F.sum("trusted").alias("trusted"))
-              .select(F.coalesce("single", "pair").alias("bucket"), "raw", "trusted")
-              .filter(F.col("bucket").isNotNull()).collect())
-    raw_total = sum(r.raw for r in counts)
-    trusted_total = sum(r.trusted for r in counts)
-    raw, good = [0] * BUCKETS, [0] * BUCKETS
-    for r in counts:
-        raw[r.bucket] += r.raw
-        good[r.bucket] += r.trusted
-    if not trusted_total:
-        return [0.0] * BUCKETS
-    shares = [n / raw_total for n in raw]
-    return [round(math.log((g + 20 * s) / (trusted_total + 20) / s), 3) if s else 0.0
-            for g, s in zip(good, shares, strict=True)]
-
-
-def score_quality(docs: DataFrame, ratios: list[float], threshold: float = THRESHOLD,
-                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+             .select("trusted", _bucket(F.col("w.one"), buckets).alias("single"),
+                     F.when(F.col("w.next").isNotNull(), _bucket(F.xxhash64("w.one", "w.next"), buckets)).alias("pair")))
+    folder = new_output_dir(spark, "ngram_counts")
+    (grams.groupingSets([["single"], ["pair"]], "single", "pair")
+     .agg(F.count("*").alias("raw"), F.sum("trusted").alias("trusted"))
+     .select(F.coalesce("single", "pair").alias("bucket"), "raw", "trusted").filter(F.col("bucket").isNotNull())
+     .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted")).write.parquet(folder))
+    counts = spark.read.parquet(folder)
+    total, good = counts.agg(F.sum("raw"), F.sum("trusted")).first()
+    if not good:
+        return QualityModel(",".join(["0"] * buckets), float("-inf"))
+    share = F.col("raw") / total
+    ratio = F.log((F.col("trusted") + PRIOR * share) / (good + PRIOR) / share)
+    every = spark.range(buckets).withColumnRenamed("id", "bucket").join(counts, "bucket", "left")
+    ratios = (every.select(F.struct("bucket", F.coalesce(F.round(ratio, 3), F.lit(0.0)).alias("ratio")).alias("r"))
+              .agg(F.array_join(F.transform(F.array_sort(F.collect_list("r")), lambda r: r.ratio.cast("string")), ",")).first()[0])
+    model = QualityModel(ratios, float("-inf"))
+    left_out = marked.filter("_held_out").select(F.col("_id").alias("doc_id"), "text")
+    mean, deviation = (score_quality(left_out, model).filter(F.col("n_words") > 0)
+                       .agg(F.avg("score"), F.stddev_pop("score")).first())
+    return model if mean is None else model._replace(threshold=mean - DEVIATIONS * deviation)
+
+
+def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Counting rules, n-gram score and verdict, one row per document row.
 
     A null text counts as empty.  A text without words scores 0 and fails the
     minimum length.  Other columns of ``docs`` are ignored.
     """
     # A foldable string keeps the model one literal of the plan instead of thousands of expressions.
-    model = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")
+    ratios, buckets = F.split(F.lit(model.ratios), ",").cast("array<double>"), model.buckets
     text = F.col("text")
     lines = F.filter(F.split(text, "\n"), lambda s: F.length(without(s, WHITE_SPACE)) > 0)
     base = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -98,7 +121,7 @@ def score_quality(docs: DataFrame, ratios: list[float], threshold: float = THRES
         _joined(F.col("words"), 1).alias("pairs"))
     fours = paired.withColumn("fours", _joined(F.col("pairs"), 2))
     total = lambda hashes, start: F.aggregate(
-        hashes, start, lambda s, h: s + F.get(model, _bucket(h)))
+        hashes, start, lambda s, h: s + F.get(ratios, _bucket(h, buckets)))
     measured = fours.select(
         "doc_id", "word_chars", "n_symbols", "n_dup_lines", F.col("n").cast("long").alias("n_words"),
         total(_first(F.col("pairs"), F.col("n") - 1), total(F.col("words"), F.lit(0.0))).alias("total"),
@@ -120,8 +143,10 @@ def score_quality(docs: DataFrame, ratios: list[float], threshold: float = THRES
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
         (F.col("total") / ngrams).alias("score"))
+    # Behind a generator, a filter on the result does not repeat the whole calculation.
+    scored = scored.select(F.inline(F.array(F.struct(*scored.columns))))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return (scored.withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= model.threshold))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     "base_failed", "kept", "score"))

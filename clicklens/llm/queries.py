@@ -29,7 +29,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counting rules and n-gram verdict of every document, with the labelled good documents as trusted text."""
     docs = read_table(spark, data_dir, "documents")
     good = read_table(spark, data_dir, "labels").filter(F.col("quality") == 1)
-    return quality.score_quality(docs, quality.likelihood_ratios(docs, good))
+    return quality.score_quality(docs, quality.fit(docs, good))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """License notices, quality rules, languages and toxicity. All texts are made up for the tests."""
 
+import math
 import os
 import re
+from collections import Counter
 
 import pytest
 
@@ -49,7 +51,7 @@ def test_quality_counts_match_a_plain_count(spark):
     sentence = "one two three four five six seven eight nine"
     texts = [None, "", "a b\r\na b\n\n a b\na b", f"{sentence} x {sentence}\n{sentence}", "la " * 30, "é# $ü <b>|x|\x0by"]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, words int")
-    for r in quality.score_quality(docs, [0.0] * quality.BUCKETS).collect():
+    for r in quality.score_quality(docs, quality.QualityModel("0,0", 0.0)).collect():
         text = texts[r.doc_id] or ""
         words = re.findall(r"[^\x20\x09-\x0D]+", text)
         lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
@@ -63,9 +65,41 @@ def test_quality_keeps_text_like_the_trusted(spark):
     good = [(i, f"the river runs past house {i % 5} and the mill by the old road " * 3) for i in range(30)]
     junk = [(i, f"buy### now### cheap### deal{i}### best### offer### today### " * 3) for i in range(30, 60)]
     docs = spark.createDataFrame(good + junk, "doc_id long, text string")
-    ratios = quality.likelihood_ratios(docs, docs.filter("doc_id < 15").select("doc_id"))
-    scores = {r.doc_id: r.score for r in quality.score_quality(docs, ratios).collect()}
-    assert min(scores[i] for i, _ in good) > quality.THRESHOLD > max(scores[i] for i, _ in junk)
+    model = quality.fit(docs, docs.filter("doc_id < 15").select("doc_id"))
+    scores = {r.doc_id: r.score for r in quality.score_quality(docs, model).collect()}
+    assert min(scores[i] for i, _ in good) > model.threshold > max(scores[i] for i, _ in junk)
+
+
+def test_quality_ratios_match_a_plain_count(spark):
+    texts = ["a b a", "b c", None, "c c c", "a"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    held_out = {r.doc_id for r in docs.select("doc_id").filter("pmod(xxhash64(doc_id), 2) = 1").collect()}
+    model = quality.fit(docs, docs.select("doc_id").union(docs.select("doc_id")))
+    buckets = {(r.w, r.v): r.b for r in spark.sql(
+        "SELECT w, v, pmod(if(v = '', xxhash64(w), xxhash64(xxhash64(w), xxhash64(v))), 1024) AS b "
+        "FROM VALUES ('a'), ('b'), ('c') t(w) CROSS JOIN VALUES (''), ('a'), ('b'), ('c') u(v)").collect()}
+    raw, good = Counter(), Counter()
+    for i, text in enumerate(texts):
+        words = (text or "").split()
+        grams = [buckets[g] for g in [(w, "") for w in words] + list(zip(words, words[1:]))]
+        raw.update(grams)
+        good.update([] if i in held_out else grams)
+    assert model.buckets == 1024
+    for bucket, ratio in enumerate(map(float, model.ratios.split(","))):
+        share = raw[bucket] / raw.total()
+        smoothed = (good[bucket] + quality.PRIOR * share) / (good.total() + quality.PRIOR)
+        assert ratio == pytest.approx(math.log(smoothed / share) if share else 0.0, abs=6e-4)
+
+
+def test_quality_verdicts_hold_when_the_corpus_grows(spark):
+    kept = []
+    for name in ("sf0.001", "sf0.01", "sf0.1"):
+        docs, labels = (spark.read.parquet(os.path.join(data_root(), name, f"{t}.parquet")) for t in ("documents", "labels"))
+        model = quality.fit(docs, labels.filter("quality = 1"))
+        same = spark.read.parquet(os.path.join(data_root(), "sf0.01", "documents.parquet"))
+        kept.append({r.doc_id: r.kept for r in quality.score_quality(same, model).filter("NOT base_failed").collect()})
+    for a, b in ((0, 1), (1, 2), (0, 2)):
+        assert sum(kept[a][i] == kept[b][i] for i in kept[a]) >= 0.95 * len(kept[a])
 
 
 def test_languages_of_held_out_documents(spark):
