@@ -30,7 +30,7 @@ MIN_COUNT = 10
 WITHIN_PERCENT = 50
 TOP = 2000
 SCALE = 1_000_000
-RUN_WORDS = 1_500_000
+RUN_WORDS = 1_250_000
 # Ranked apart before they are ranked together, so that no task ranks a whole language.
 RANK_GROUPS = 64
 
@@ -57,7 +57,8 @@ class Run:
         """Distinct phrases and how often each occurs; the empty phrase counts all words.
 
         Those of ``max_words`` words stand with the phrase they extend: ``words``
-        holds what follows it, between blanks, and ``times`` how often each does.
+        holds what follows it, between blanks, each with ``:`` and how often it
+        does if more than once.
         """
         words, base = np.concatenate(self.parts), len(self.numbers)
         names = pa.array(self.numbers, pa.binary())
@@ -76,15 +77,15 @@ class Run:
                 codes[starts] = place
             else:
                 edges = pa.array(np.searchsorted(found // base, np.arange(len(phrases) + 1)), pa.int32())
-                yield from _batches(phrases, times, pc.binary_join(pa.ListArray.from_arrays(edges, ends), b" "),
-                                    pa.ListArray.from_arrays(edges, pa.array(n)))
+                often = pc.binary_join_element_wise(ends, pa.array(n).cast(pa.string()).cast(pa.binary()), b":")
+                ends = pc.if_else(pa.array(n > 1), often, ends)
+                yield from _batches(phrases, times, pc.binary_join(pa.ListArray.from_arrays(edges, ends), b" "))
 
 
-def _batches(phrases: pa.Array, n: np.ndarray, words: pa.Array | None = None, times: pa.Array | None = None,
+def _batches(phrases: pa.Array, n: np.ndarray, words: pa.Array | None = None,
              rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
     words = pa.nulls(len(phrases), pa.binary()) if words is None else words
-    times = pa.nulls(len(phrases), pa.list_(pa.int64())) if times is None else times
-    table = pa.RecordBatch.from_arrays([phrases, pa.array(n), words, times], ["phrase", "n", "words", "times"])
+    table = pa.RecordBatch.from_arrays([phrases, pa.array(n), words], ["phrase", "n", "words"])
     return (table.slice(start, rows) for start in range(0, len(table), rows))
 
 
@@ -115,12 +116,14 @@ def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
 
     texts = (docs.filter(F.length(text_col) > 0)
              .select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).cast("binary").alias("text")))
-    counted = texts.mapInArrow(count_runs, "lang string, phrase binary, n long, words binary, times array<long>")
+    counted = texts.mapInArrow(count_runs, "lang string, phrase binary, n long, words binary")
     # Phrases meet once, by their beginnings; those longer by a word are taken out of the lists behind the shuffle.
-    own = F.array(F.struct(F.lit("").alias("word"), F.col("n")))
-    longer = F.arrays_zip(F.split(F.col("words").cast("string"), " ").alias("word"), F.col("times").alias("n"))
-    return (counted.repartition("lang", "phrase")
-            .select("lang", "phrase", F.inline(F.when(F.size("times") > 0, F.concat(own, longer)).otherwise(own)))
+    # An empty entry stands for the phrase itself.
+    entries = F.split(F.when(F.length("words") > 0, F.concat(F.lit(" "), F.col("words").cast("string"))).otherwise(""), " ")
+    times = (F.when(F.col("entry") == "", F.col("n"))
+             .when(F.col("entry").contains(":"), F.substring_index("entry", ":", -1).cast("long")).otherwise(1))
+    return (counted.repartition("lang", "phrase").select("lang", "phrase", "n", F.explode(entries).alias("entry"))
+            .select("lang", "phrase", F.substring_index("entry", ":", 1).alias("word"), times.alias("n"))
             .groupBy("lang", "phrase", "word").agg(F.sum("n").alias("n"))
             .filter((F.col("n") >= min_count) | (F.length("phrase") == 0))
             .select("lang", F.concat_ws(" ", F.col("phrase").cast("string"), F.nullif("word", F.lit(""))).alias("phrase"), "n"))

@@ -69,10 +69,10 @@ def fit(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: s
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     buckets = max(MIN_BUCKETS, 1 << (isqrt(size) // 2).bit_length())
     held_out = F.pmod(F.xxhash64("_id"), F.lit(2)) == 1
-    # Few ids are sent to every task; Spark joins a large table by shuffling.
+    # The ids grow with the corpus, so they are never sent to every task.
     ids = (trusted.select(F.col(id_col).alias("_id")).filter(F.col("_id").isNotNull()).distinct()
            .withColumn("_held_out", held_out))
-    marked = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(ids, "_id", "left")
+    marked = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(ids.hint("merge"), "_id", "left")
     words = F.col("words")
     grams = (marked.select((~F.coalesce("_held_out", F.lit(True))).cast("long").alias("trusted"), _word_hashes(F.col("text")).alias("words"))
              .select("trusted", F.explode(F.arrays_zip(words.alias("one"), F.slice(words, F.lit(2), F.size(words)).alias("next")))
