@@ -43,7 +43,7 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     marked = web_archives.mark_revisits(read_table(spark, data_dir, "pages"))
     folder = new_output_dir(spark, "web_archives")
     web_archives.write_archives(marked).write.parquet(folder)
-    page = lambda c: F.regexp_extract(c, r"^<urn:page:(\d+)>$", 1)
+    page = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1)
     return web_archives.read_archives(spark.read.parquet(folder)).select(
         page("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.when(F.col("refers_to").isNotNull(), page("refers_to").cast("long")).alias("refers_to"))

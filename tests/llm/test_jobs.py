@@ -60,6 +60,13 @@ def test_archives_give_every_page_back(spark):
         assert r.payload == (payload if i == keeper else None)
 
 
+def test_negative_page_ids_come_back(spark, scratch):
+    rows = [(-3, "u", "<p>a</p>"), (-1, "u", "<p>a</p>"), (0, "u", "")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    found = {r.page_id: (r.record_type, r.refers_to) for r in queries.archive_pages(spark, scratch).collect()}
+    assert found == {-3: ("revisit", -1), -1: ("response", None), 0: ("response", None)}
+
+
 def test_damaged_archives_are_refused():
     record = web_archives._record(1, "u", b"text", None)
     assert web_archives.parse_record(record)["payload"] == b"text"
