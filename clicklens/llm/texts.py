@@ -8,6 +8,7 @@ every byte of a non-ASCII character counts as part of a word.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
@@ -21,6 +22,9 @@ _LETTERS_AND_DIGITS = bytes(
     ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b if b >= 128 else 32
     for b in range(256))
 
+# UTF-8 bytes of one character of a script written without blanks: Thai, Lao, Myanmar, Khmer, Kana and Han.
+_UNSPACED = re.compile(rb"(?:\xe0[\xb8-\xbb]|\xe1[\x80\x81\x9e\x9f]|[\xe3-\xe9][\x80-\xbf]|\xf0[\xa0-\xb3][\x80-\xbf])[\x80-\xbf]")
+
 
 def lower_words(text: bytes) -> list[bytes]:
     """Words between white space, A-Z lower-cased."""
@@ -32,6 +36,11 @@ def plain_words(text: bytes) -> list[bytes]:
     return text.translate(_LETTERS_AND_DIGITS).split()
 
 
+def words_or_characters(text: bytes) -> list[bytes]:
+    """``plain_words``, but every character of a script written without blanks is a word of its own."""
+    return plain_words(text if text.isascii() else _UNSPACED.sub(rb" \g<0> ", text))
+
+
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 *more: str) -> DataFrame:
     """The columns an operator works on, as ``doc_id`` and UTF-8 ``body``; a null text is empty.

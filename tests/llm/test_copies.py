@@ -134,3 +134,42 @@ def test_test_items_with_a_word_changed_at_every_few_are_found(spark):
     for whole in ([], [" ".join(item) for item in items]):  # an edited copy is found beside whole ones, too
         found = benchmarks.find_test_items(frame(spark, texts + whole), table).collect()
         assert {(r.doc_id, r.item_id) for r in found} == expected | {(len(texts) + k, k) for k in range(len(whole))}
+
+
+def plain_align(item, text):
+    """Smith-Waterman cell by cell, as a share of a full match."""
+    above, best = [0] * (len(text) + 1), 0
+    for a in item:
+        row = [0]
+        for j, b in enumerate(text):
+            row.append(max(0, above[j] + (2 if a == b else -1), above[j + 1] - 1, row[j] - 1))
+        above, best = row, max(best, *row)
+    return best / (2 * len(item))
+
+
+def test_test_items_match_aligning_every_pair(spark):
+    rng = random.Random(21)
+    common = "which of the following".split()
+    items = [common + words(rng, rng.choice([4, 9, 20, 50])) for _ in range(12)]
+    texts = []
+    for n in range(60):
+        copy = []
+        for w in rng.choice(items):
+            edit = rng.random() * 4
+            copy += [w] if edit > n / 60 else [["x"], [], [w, "y"]][rng.randrange(3)]
+        texts.append(common + words(rng, rng.choice([0, 20, 700])) + copy + common + words(rng, 10))
+    texts.append([w for i, x in enumerate(items[3]) for w in ([x, "more"] if i % 2 else [x])])
+    table = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id long, text string")
+    expected = {(d, k): s for d, t in enumerate(texts) for k, w in enumerate(items) if (s := plain_align(w, t)) >= 0.6}
+    found = benchmarks.find_test_items(frame(spark, [" ".join(t) for t in texts]), table).collect()
+    assert {(r.doc_id, r.item_id): round(r.score, 6) for r in found} == {k: round(s, 6) for k, s in expected.items()}
+    assert (60, 3) in expected and len(expected) < 61 * 12
+
+
+def test_items_of_every_script_id_and_length_are_found(spark):
+    table = spark.createDataFrame([(1, "水在标准大气压下的沸点是多少度"), (1, "How many legs does a spider have"), (None, "Name the largest ocean on earth"),
+                                   (2, "Forty two"), (3, ""), (4, None)], "item_id long, text string")
+    texts = ["问题：水在标准大气压下的沸点是多少度？一百度。", "how many legs does a spider have? Eight.", "name the largest ocean on earth",
+             "Answer:\nforty two.", "She was forty two then.", None]
+    found = {(r.doc_id, r.item_id) for r in benchmarks.find_test_items(frame(spark, texts), table).collect()}
+    assert found == {(0, 1), (1, 1), (2, None), (3, 2)}
