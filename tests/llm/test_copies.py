@@ -108,6 +108,41 @@ def test_repeated_passages_stay_in_the_first_document(spark):
     assert left[6] == "" and all(left[i] == texts[i] for i in (0, 1, 2, 4, 5))
 
 
+def test_repeated_passages_match_brute_force(spark):
+    rng = random.Random(4)
+    pool = [" ".join(words(rng, rng.choice([1, 2, 4, 9, 30]))) + rng.choice([". ", ".  ", "! \t", "\n", "\n\n  ", "。"]) for _ in range(40)]
+    texts = [None, "", ". ", "\n x", "! ! ? 。。"]
+    for _ in range(50):
+        at, n = rng.randrange(30), rng.randrange(1, 9)
+        texts.append("".join([*rng.choices(pool, k=3), *pool[at:at + n], *rng.choices(pool, k=3)]))
+    docs = frame(spark, texts)
+    split = {r.doc_id: r.s for r in docs.select("doc_id", spans.sentences(docs.text).alias("s")).collect()}
+    assert all("".join(split[i]) == (t or "") for i, t in enumerate(texts))
+    seen, expected = set(), set()
+    for d in range(len(texts)):
+        plain = [s.strip().lower() for s in split[d]]
+        for i in range(len(plain)):
+            for j in range(i, len(plain)):
+                stretch = "\n".join(plain[i:j + 1])
+                if len(stretch.encode()) >= spans.MIN_BYTES:
+                    if stretch in seen:
+                        expected |= {(d, k) for k in range(i, j + 1)}
+                    seen.add(stretch)
+    found = spans.repeated_spans(spans.repeated_runs(docs)).collect()
+    assert {(r.doc_id, k) for r in found for k in range(r.first_sentence, r.last_sentence + 1)} == expected
+    left = {r.doc_id: r.text for r in spans.remove_spans(docs, spans.repeated_spans(spans.repeated_runs(docs))).collect()}
+    assert all((left[d] or "") == "".join(s for k, s in enumerate(split[d]) if (d, k) not in expected) for d in split)
+
+
+def test_passages_of_any_shape_are_found(spark):
+    names = "\n".join(f"name {i}" for i in range(60))
+    long = "a sentence of its own " * 16 + "ends."
+    spaced = "It rained all night on the hills.  The river rose by two metres.  Nobody in the village slept well before the morning."
+    texts = [t for passage in (names, long, spaced) for t in (f"One.\n{passage}", f"Another start.\n{passage}\nAn end.")]
+    found = spans.repeated_spans(spans.repeated_runs(frame(spark, texts))).collect()
+    assert {(r.doc_id, r.first_sentence, r.last_sentence) for r in found} == {(1, 1, 60), (3, 1, 1), (5, 1, 3)}
+
+
 def test_edited_test_items_are_found(spark):
     rng = random.Random(9)
     items = [words(rng, n) for n in (12, 30, 60)]

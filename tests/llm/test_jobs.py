@@ -100,3 +100,17 @@ def test_stages_keep_the_columns(spark):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, folder)
         assert kept.columns == docs.columns and 0 < kept.count() <= docs.count()
+
+
+def test_pipeline_counts_repeated_rows_once_and_leaves_no_fragments(spark, scratch):
+    line = lambda d, i: f"document {d} has line {i} about {d * i} things and {i * 7 + d} more of them"
+    text = lambda d: "\n".join(line(d, i) for i in range(30))
+    near = "\n".join([*text(1).split("\n")[:28], line(50, 1), line(50, 2)])
+    rows = [(1, text(1)), (2, near), (3, text(3)), (3, text(3)), (None, text(4)), (5, text(5)), (5, text(6))]
+    docs = spark.createDataFrame([(i, t, "a", 9) for i, t in rows], "doc_id long, text string, source string, copies int")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    for name in ("labels", "benchmark"):
+        spark.read.parquet(f"{data_root()}/odd/{name}.parquet").limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    found = corpus_pipeline.run(spark, scratch)
+    assert found.columns == ["doc_id", "text", "source", "copies"]
+    assert sorted((r.doc_id or 0, r.copies) for r in found.collect()) == [(0, 1), (1, 1), (3, 1), (5, 1), (5, 1)]
