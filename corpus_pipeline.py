@@ -22,29 +22,51 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take lines out that an earlier document has; a document of which nothing is left goes."""
-    cleaned = lines.remove_lines(docs, lines.repeated_lines(docs))
+    """Take lines out that an earlier document has.
+
+    A document that loses four fifths of its characters or more was a near copy
+    as a whole: it goes, so that no fragment of it stays.
+    """
+    sized = docs.withColumn("_before", F.length("text"))
+    cleaned = (lines.remove_lines(sized, lines.repeated_lines(docs))
+               .filter(F.col("text").isNull() | (F.col("_before") == 0) | (5 * F.length("text") > F.col("_before"))))
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of similar ones."""
+    """Keep one document, the one with the smallest id, of each group of similar ones.
+
+    Of several rows with the same id and text, one stays.
+    """
     copies = jaccard.similar_documents(docs).filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that contain a test item, edited copies included."""
-    leaks = benchmarks.find_test_items(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
+    """Leave out documents that contain a test item, edited copies included.
+
+    Items of a few words, such as a lone "yes", are no reason to drop a document.
+    """
+    found = benchmarks.find_test_items(docs, read_table(spark, sf_dir, "benchmark"))
+    leaks = found.filter(F.col("last_word") - F.col("first_word") + 1 >= benchmarks.MIN_WORDS).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of the training mix, with ``copies``: how often each is repeated."""
-    taken = mixing.mix_sources(docs).filter(F.col("copies") > 0).select("doc_id", "copies")
-    return docs.join(taken, "doc_id").select(*docs.columns, "copies")
+    """The documents of the training mix, with ``copies``: how often each is repeated.
+
+    A column of that name in the input is replaced.  Documents are told apart by
+    id and text, so different texts under one id, or without any, are mixed as
+    documents of their own; equal rows are taken alike.
+    """
+    keyed = docs.drop("copies").withColumn(
+        "_key", F.struct(F.coalesce("doc_id", F.lit(0)).alias("id"), F.col("doc_id").isNull().alias("no_id"),
+                         F.xxhash64("text").alias("hash")))
+    taken = (mixing.mix_sources(keyed, id_col="_key").filter(F.col("copies") > 0)
+             .groupBy(F.col("doc_id").alias("_key")).agg(F.max("copies").alias("copies")))
+    return keyed.join(taken, "_key").drop("_key")
 
 
 STAGES = [
