@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicklens import schemas
 from clicklens.plans import site
-from clicklens.session import new_output_dir
+from clicklens.session import bound_task_size, new_output_dir
 from clicklens.sources import ingest as I
 from clicklens.sources.tables import read_articles, read_table
 from clicklens.streaming import arrivals
@@ -22,6 +22,7 @@ from clicklens.streaming import clicks as SC
 
 def stream_enrich_clicks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Enrich the click log as a stream, appending to the enriched click table."""
+    bound_task_size(spark)
     out = target or new_output_dir(spark, "stream_enriched")
     clicks = SC.read_table_stream(spark, data_dir, "click_log", schemas.CLICKS)
     enriched = SC.enrich_click_stream(clicks, read_articles(spark, data_dir), site.SITE_HOST)
@@ -41,6 +42,7 @@ def stream_ingest_click_files(spark: SparkSession, data_dir: str, target: str |
 
 def stream_session_profiles(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep session profiles up to date as clicks stream in."""
+    bound_task_size(spark)
     out = target or new_output_dir(spark, "stream_profiles")
     clicks = SC.read_table_stream(spark, data_dir, "click_log", schemas.CLICKS)
     articles = read_articles(spark, data_dir)
@@ -51,6 +53,7 @@ def stream_session_profiles(spark: SparkSession, data_dir: str, target: str | No
 
 def stream_hourly_channel_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep click counts per UTC hour and channel as clicks stream in, late clicks included."""
+    bound_task_size(spark)
     out = target or new_output_dir(spark, "stream_hourly")
     clicks = SC.read_table_stream(spark, data_dir, "click_log", schemas.CLICKS)
     articles = read_articles(spark, data_dir)

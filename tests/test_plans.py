@@ -75,7 +75,7 @@ def collected_plan(df):
 
 
 @pytest.mark.parametrize("report", ["session_profiles", "click_detail", "orphan_clicks",
-                                    "session_stats", "article_transitions"])
+                                    "session_stats", "article_transitions", "most_read_lists", "article_reads"])
 def test_hot_article_join_is_split(spark, skew_settings, scratch, report):
     """The hot article's join partition is split by adaptive execution.
 
@@ -84,6 +84,8 @@ def test_hot_article_join_is_split(spark, skew_settings, scratch, report):
     """
     from clicklens.operators import enrich as E
     from clicklens.operators import quality as Q
+    from clicklens.operators import readers as V
+    from clicklens.operators import recommend as C
     from clicklens.operators import reports as R
     from clicklens.operators import sessions as S
     folder = os.path.join(data_root(), "sf0.01")
@@ -98,6 +100,10 @@ def test_hot_article_join_is_split(spark, skew_settings, scratch, report):
               E.enrich_clicks_weighted(clicks, articles, "www.nordavis.example")),
           "article_transitions": lambda: S.article_transitions(
               E.enrich_clicks_weighted(clicks, articles, "www.nordavis.example")),
+          "most_read_lists": lambda: V.most_read_lists(
+              E.enrich_clicks_weighted(clicks, articles, "www.nordavis.example")),
+          "article_reads": lambda: C.article_reads(
+              E.enrich_clicks_weighted(clicks, articles, "www.nordavis.example")),
           }[report]()
     final = collected_plan(df).split("== Initial Plan ==")[0]
     assert "SortMergeJoin(skew=true)" in final and "SortMergeJoin [" not in final
