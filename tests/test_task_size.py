@@ -16,6 +16,7 @@ FOLDER = os.path.join(data_root(), "sf0.001")
     jobs.most_read_lists,
     jobs.reader_characteristics,
     jobs.enrich_clicks,
+    streams.stream_enrich_clicks,
 ], ids=lambda job: job.__name__)
 def test_task_size_is_bounded(spark, job):
     session = spark.newSession()
