@@ -17,6 +17,7 @@ FOLDER = os.path.join(data_root(), "sf0.001")
     jobs.reader_characteristics,
     jobs.enrich_clicks,
     streams.stream_enrich_clicks,
+    jobs.recommend_articles,
 ], ids=lambda job: job.__name__)
 def test_task_size_is_bounded(spark, job):
     session = spark.newSession()
