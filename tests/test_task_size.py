@@ -18,6 +18,7 @@ FOLDER = os.path.join(data_root(), "sf0.001")
     jobs.enrich_clicks,
     streams.stream_enrich_clicks,
     jobs.recommend_articles,
+    jobs.recommendation_hits,
 ], ids=lambda job: job.__name__)
 def test_task_size_is_bounded(spark, job):
     session = spark.newSession()
