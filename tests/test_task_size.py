@@ -19,6 +19,7 @@ FOLDER = os.path.join(data_root(), "sf0.001")
     streams.stream_enrich_clicks,
     jobs.recommend_articles,
     jobs.recommendation_hits,
+    jobs.first_touch_channel_mix,
 ], ids=lambda job: job.__name__)
 def test_task_size_is_bounded(spark, job):
     session = spark.newSession()
