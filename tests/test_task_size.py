@@ -21,6 +21,7 @@ FOLDER = os.path.join(data_root(), "sf0.001")
     jobs.recommendation_hits,
     jobs.first_touch_channel_mix,
     jobs.session_first_touch,
+    jobs.session_map_apply,
 ], ids=lambda job: job.__name__)
 def test_task_size_is_bounded(spark, job):
     session = spark.newSession()
