@@ -24,6 +24,7 @@ FOLDER = os.path.join(data_root(), "sf0.001")
     jobs.session_map_apply,
     jobs.daily_traffic,
     jobs.export_session_profiles,
+    jobs.pca_explained_variance,
 ], ids=lambda job: job.__name__)
 def test_task_size_is_bounded(spark, job):
     session = spark.newSession()
