@@ -25,6 +25,7 @@ FOLDER = os.path.join(data_root(), "sf0.001")
     jobs.daily_traffic,
     jobs.export_session_profiles,
     jobs.pca_explained_variance,
+    jobs.profile_feature_summary,
 ], ids=lambda job: job.__name__)
 def test_task_size_is_bounded(spark, job):
     session = spark.newSession()
