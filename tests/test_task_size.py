@@ -27,6 +27,7 @@ FOLDER = os.path.join(data_root(), "sf0.001")
     jobs.pca_explained_variance,
     jobs.profile_feature_summary,
     jobs.profile_loadings,
+    jobs.repeat_sessions,
 ], ids=lambda job: job.__name__)
 def test_task_size_is_bounded(spark, job):
     session = spark.newSession()
