@@ -28,6 +28,7 @@ FOLDER = os.path.join(data_root(), "sf0.001")
     jobs.profile_feature_summary,
     jobs.profile_loadings,
     jobs.repeat_sessions,
+    jobs.scaled_feature_summary,
 ], ids=lambda job: job.__name__)
 def test_task_size_is_bounded(spark, job):
     session = spark.newSession()
