@@ -30,6 +30,7 @@ FOLDER = os.path.join(data_root(), "sf0.001")
     jobs.repeat_sessions,
     jobs.scaled_feature_summary,
     jobs.session_channel_segments,
+    jobs.session_clusters,
 ], ids=lambda job: job.__name__)
 def test_task_size_is_bounded(spark, job):
     session = spark.newSession()
