@@ -31,6 +31,7 @@ FOLDER = os.path.join(data_root(), "sf0.001")
     jobs.scaled_feature_summary,
     jobs.session_channel_segments,
     jobs.session_clusters,
+    jobs.session_map,
 ], ids=lambda job: job.__name__)
 def test_task_size_is_bounded(spark, job):
     session = spark.newSession()
