@@ -41,11 +41,12 @@ SCHEMA = "doc_id long, start long, doc_tokens long, ids binary, sequence_id long
 ARROW_SCHEMA = pa.schema([(name, pa.binary() if name == "ids" else pa.int64()) for name in COLUMNS])
 
 # The tokenizer never joins a character that is not white space with white space behind it.
+_WORD_ENDS = re.compile(r"(?<!\s) ")
+_WIDE_SPACE = re.compile(r"\s ")
 _PARTS = re.compile(r"\s*\S+|\s+")
 # Python counts these as white space, the tokenizer does not.
-_SEPARATORS = "\x1c\x1d\x1e\x1f"
-_PLAIN_WORD = re.compile(r" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+")
-_MARKS = frozenset(".,;:!?")
+_SEPARATORS = re.compile("[\x1c-\x1f]")
+_PLAIN_WORD = re.compile(r"[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+")
 
 # Byte-level vocabularies write visible bytes as themselves and number the others from 256 on.
 _VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -59,6 +60,8 @@ class Encoder(dict):
     Made for byte-level tokenizers that split texts into words, numbers and
     marks.  Ids equal those of the tokenizer over the whole text.  Names of
     special tokens within a text are ordinary text.
+
+    Keys are what stands between two blanks; their ids include the blank before.
     """
 
     def __init__(self, tokenizer: str):
@@ -68,29 +71,40 @@ class Encoder(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
+        self.marks = {mark: self.encode(mark) for mark in ".,;:!?"}
+        # Ids of line starts and other parts with no blank before them.
+        self.starts: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def __missing__(self, part: str) -> bytes:
-        if _PLAIN_WORD.fullmatch(part):
+    def __missing__(self, word: str) -> bytes:
+        if _PLAIN_WORD.fullmatch(word):
             # One word needs no splitting and goes straight to the model.
-            name = (part.replace(" ", _BYTE_NAMES[32]) if part.isascii()
-                    else "".join(map(_BYTE_NAMES.__getitem__, part.encode())))
-            ids = _packed([token.id for token in self.model.tokenize(name)])
-        elif part[-1] in _MARKS and _PLAIN_WORD.fullmatch(part, 0, len(part) - 1):
-            return self[part[:-1]] + self[part[-1]]
+            name = word if word.isascii() else "".join(map(_BYTE_NAMES.__getitem__, word.encode()))
+            ids = _packed([token.id for token in self.model.tokenize(_BYTE_NAMES[32] + name)])
+        elif word[-1:] in self.marks and _PLAIN_WORD.fullmatch(word, 0, len(word) - 1):
+            ids = self[word[:-1]] + self.marks[word[-1]]
+        elif len(parts := _PARTS.findall(" " + word)) > 1 and not _SEPARATORS.search(word):
+            first = self[parts[0][1:]] if parts[0][0] == " " else self.start(parts[0])
+            return first + b"".join(map(self.start, parts[1:]))
         else:
-            ids = self.encode(part)
-        self[part] = ids
+            ids = self.encode(" " + word)
+        self[word] = ids
+        return ids
+
+    def start(self, part: str) -> bytes:
+        ids = self.starts.get(part)
+        if ids is None:
+            ids = self.starts[part] = self.encode(part)
         return ids
 
     def ids(self, text: str) -> bytes:
-        if any(c in text for c in _SEPARATORS):
-            return self.encode(text)
-        if len(self) > CACHED_WORDS:
+        if len(self) + len(self.starts) > CACHED_WORDS:
             self.clear()
-        return b"".join(map(self.__getitem__, _PARTS.findall(text)))
+            self.starts.clear()
+        first, *words = _WORD_ENDS.split(text) if _WIDE_SPACE.search(text) else text.split(" ")
+        return self.encode(first) + b"".join(map(self.__getitem__, words))
 
 
 def _packed(ids: list[int]) -> bytes:

@@ -6,7 +6,7 @@ import re
 import struct
 import zlib
 from collections import Counter, defaultdict
-from itertools import permutations
+from itertools import permutations, product
 
 import pytest
 
@@ -157,3 +157,13 @@ def test_scores_stay_exact_beyond_64_bits(spark, monkeypatch):
         huge, "lang string, phrase string, n long"))
     row = collocations.collocations(spark.range(1)).first()
     assert row.score == 10**6 * 2_999_999_998**2 // (3_000_000_007 * 2_999_999_999)
+
+
+def test_token_ids_with_any_white_space(tokenizer):
+    """Blanks, line ends and separators in every order around words and marks."""
+    encoder = packing.Encoder(tokenizer)
+    pieces = ["word", "A.", "é,", "文", "12", "!", " ", "  ", "\n", "\t", "\r\n", "\x1c", "\xa0"]
+    for parts in product(pieces, repeat=4):
+        text = "".join(parts)
+        assert encoder.ids(text) == encoder.encode(text), repr(text)
+    assert "A." in encoder
