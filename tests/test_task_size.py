@@ -1,8 +1,10 @@
 """Reports bound what one task takes, in sessions that were built without the library's settings."""
 
 import os
+import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from clicklens.plans import jobs, streams
 from clicklens.session import TASK_SIZE_CONF
@@ -44,3 +46,23 @@ def test_own_sizes_stay(spark):
     session.conf.set(size, "8m")
     jobs.session_profiles(session, FOLDER)
     assert session.conf.get(size) == "8m"
+
+
+@pytest.fixture(scope="module")
+def long_log(spark):
+    """About 50 MB of session keys, made up for the test, in one file of small row groups."""
+    folder = f"{tempfile.mkdtemp(prefix='clicklens-log-')}/log"
+    keys = spark.range(0, 2_500_000, 1, 1).select(F.hex(F.xxhash64("id")).alias("session_id"))
+    keys.write.option("parquet.block.size", 4 << 20).parquet(folder)
+    return folder
+
+
+@pytest.mark.parametrize("job", [
+    jobs.reader_characteristics,
+], ids=lambda job: job.__name__)
+def test_long_log_is_read_in_parts(spark, long_log, job):
+    session = spark.newSession()
+    # As in a log with far more files than there are cores: only the size splits a file.
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    job(session, FOLDER)
+    assert session.read.parquet(long_log).rdd.getNumPartitions() > 1
