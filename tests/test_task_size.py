@@ -59,6 +59,7 @@ def long_log(spark):
 
 @pytest.mark.parametrize("job", [
     jobs.reader_characteristics,
+    jobs.enrich_clicks,
 ], ids=lambda job: job.__name__)
 def test_long_log_is_read_in_parts(spark, long_log, job):
     session = spark.newSession()
